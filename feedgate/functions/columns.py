@@ -55,7 +55,7 @@ def decimal_value(c: Column | str) -> Column:
 def iso_date_value(c: Column | str) -> Column:
     """The date of a strict ``yyyy-MM-dd`` text, else NULL (no other spelling)."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -214,3 +214,17 @@ def total_failures_column(rules: Sequence[Rule]) -> Column:
     for r in rules:
         total = total + F.col(r.flag_name)
     return total.cast("int")
+
+
+def classify_with_rules(
+    staged: DataFrame, rules: Sequence[Rule], references: Mapping[str, DataFrame], id_col: str = "source_row_id"
+) -> DataFrame:
+    """Per row: the failed rules by priority, the most severe outcome and its reason."""
+    flagged = apply_rules(staged, rules, references)
+    status = status_column(rules)
+    return flagged.select(
+        id_col,
+        failed_rules_column(rules).alias("failed_rules"),
+        status.alias("validation_status"),
+        reason_column(rules, status).alias("primary_validation_reason"),
+    )

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.operators import checks, classify, model, reconcile
+from feedgate.operators import checks, classify, delivery, model, profile, reconcile
+from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
 from feedgate.sources import tables
 from feedgate.sources.staging import stage_fields, staged_feed
 
@@ -155,3 +156,125 @@ def negative_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFra
     return checks.negative_forecast_by_category(fact_daily_operations(spark, base_dir))
 
 
+
+
+# Profiles ------------------------------------------------------------------------------
+
+
+def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.preview_rows(source(spark, base_dir), 5)
+
+
+def profile_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_shape(source(spark, base_dir))
+
+
+def profile_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_cardinality(source(spark, base_dir))
+
+
+def profile_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_date_range(source(spark, base_dir))
+
+
+def profile_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_duplicate_count(
+        {"source_panel": source(spark, base_dir), "feed_landing": feed_fields(spark, base_dir)}
+    )
+
+
+def profile_group_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_group_sizes(source(spark, base_dir), "date")
+
+
+def profile_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_null_counts(source(spark, base_dir))
+
+
+def profile_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_column_types(feed_fields(spark, base_dir))
+
+
+def profile_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.profile_numeric_summary(source(spark, base_dir))
+
+
+def approx_numeric_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.approx_numeric_quantiles(source(spark, base_dir))
+
+
+def approx_profile_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.approx_profile_cardinality(
+        {"source_panel": source(spark, base_dir), "feed_landing": feed_fields(spark, base_dir)}
+    )
+
+
+def negative_forecast_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.negative_forecast_rows(source(spark, base_dir))
+
+
+def negative_forecast_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.negative_forecast_value_counts(source(spark, base_dir))
+
+
+def feed_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.feed_null_counts(feed_fields(spark, base_dir))
+
+
+def feed_numeric_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.feed_numeric_parse_failures(feed_fields(spark, base_dir))
+
+
+# Deliveries -------------------------------------------------------------------------------
+
+
+def file_receipt_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.file_receipt_reconciliation(tables.feed_manifest(spark, base_dir), feed_fields(spark, base_dir))
+
+
+def file_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.file_status_counts(flagged_rows(spark, base_dir))
+
+
+def sender_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.sender_scorecard(flagged_rows(spark, base_dir), tables.feed_manifest(spark, base_dir))
+
+
+def late_arrivals_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.late_arrivals_by_date(feed_fields(spark, base_dir), late_days=2)
+
+
+def duplicate_group_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.duplicate_group_conflicts(feed_fields(spark, base_dir))
+
+
+def feed_vs_target_volume_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.feed_vs_target_volume_by_date(feed_fields(spark, base_dir), source(spark, base_dir))
+
+
+def feed_target_key_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.feed_target_key_diff(feed_fields(spark, base_dir), source(spark, base_dir))
+
+
+def resent_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.resent_files(feed_fields(spark, base_dir))
+
+
+# Rule book -------------------------------------------------------------------------------
+
+
+def _rule_book_inputs(spark: SparkSession, base_dir: str):
+    stores, products = dimensions(spark, base_dir)
+    rules = rules_from_rule_book(tables.rule_book(spark, base_dir))
+    return rules, classify.references(stores, products)
+
+
+def classify_with_rule_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify staged rows with the enabled rules of the rule book."""
+    rules, refs = _rule_book_inputs(spark, base_dir)
+    return classify_with_rules(feed_with_ids(spark, base_dir), rules, refs)
+
+
+def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules, refs = _rule_book_inputs(spark, base_dir)
+    return reconcile.rule_hit_counts(apply_rules(feed_fields(spark, base_dir), rules, refs), rules)
