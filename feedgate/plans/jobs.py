@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.operators import checks, classify, delivery, model, profile, reconcile
+from feedgate.operators import checks, classify, delivery, inject, model, profile, reconcile
 from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
-from feedgate.sources import tables
+from feedgate.plans import discovery, load, route, run
+from feedgate.plans.warehouse import Warehouse
+from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, PRODUCTS_SCHEMA, STORES_SCHEMA
+from feedgate.session import new_version_id, shared_dir, work_dir
+from feedgate.sources import csv, incremental, tables
 from feedgate.sources.staging import stage_fields, staged_feed
 
 
@@ -278,3 +282,79 @@ def classify_with_rule_book(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     rules, refs = _rule_book_inputs(spark, base_dir)
     return reconcile.rule_hit_counts(apply_rules(feed_fields(spark, base_dir), rules, refs), rules)
+
+
+# Stored tables -------------------------------------------------------------------------
+
+
+def stage_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the landed feed into the warehouse's customer_feed_raw and read it back."""
+    return load.stage_feed(tables.feed_landing(spark, base_dir), Warehouse.default(spark))
+
+
+def load_database(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load stores, products and daily_operations, stage the feed, and count what was stored."""
+    return load.load_database(source(spark, base_dir), tables.feed_landing(spark, base_dir), Warehouse.default(spark))
+
+
+def _persist(spark: SparkSession, base_dir: str) -> tuple[Warehouse, DataFrame]:
+    warehouse = Warehouse.default(spark)
+    staged = load.stage_feed(tables.feed_landing(spark, base_dir), warehouse)
+    stores, products = dimensions(spark, base_dir)
+    return warehouse, route.persist_classified_outputs(staged, stores, products, warehouse)
+
+
+def persist_classified_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage, classify and route the feed; return the stored classified table."""
+    return _persist(spark, base_dir)[1]
+
+
+def persisted_output_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage and route the feed, then reconcile the stored tables with what was received."""
+    warehouse, _ = _persist(spark, base_dir)
+    return route.persisted_output_audit(spark, warehouse)
+
+
+def exceptions_by_disposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    warehouse, _ = _persist(spark, base_dir)
+    return route.exceptions_by_disposition(warehouse.read(spark, "customer_feed_exceptions", CLASSIFIED_SCHEMA))
+
+
+def validation_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One complete validation run under a new run id, returning its audit row."""
+    runs_root = f"{shared_dir(spark)}/feedgate/validation_runs"
+    return run.validation_run(
+        tables.feed_landing(spark, base_dir), source(spark, base_dir), f"run-{new_version_id()}", runs_root
+    )
+
+
+def incremental_stage_files(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
+    """Stage the landed files over several runs, a slice of files per run."""
+    landing = tables.feed_landing(spark, base_dir)
+    files = landing.select("feed_file").distinct().count()
+    per_run = max(1, -(-files // runs))
+    return incremental.incremental_stage_files(landing, work_dir(spark, "incremental_staging"), per_run)
+
+
+def make_defective_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A test feed: the source with known defects seeded, also written as CSV."""
+    feed = inject.make_defective_feed(source(spark, base_dir))
+    csv.write_csv(feed.orderBy("source_row_id").drop("source_row_id"), f"{work_dir(spark, 'defective_feed')}/csv")
+    return feed
+
+
+def source_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    return discovery.source_discovery(source(spark, base_dir))
+
+
+def source_to_target_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the target into a fresh warehouse, then check the stored tables against the source."""
+    warehouse = Warehouse(work_dir(spark, "source_to_target"))
+    src = source(spark, base_dir)
+    load.load_database(src, tables.feed_landing(spark, base_dir), warehouse)
+    return discovery.source_to_target_validation(
+        src,
+        warehouse.read(spark, "daily_operations", DAILY_OPERATIONS_SCHEMA),
+        warehouse.read(spark, "stores", STORES_SCHEMA),
+        warehouse.read(spark, "products", PRODUCTS_SCHEMA),
+    )
