@@ -18,6 +18,7 @@ from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, PRODUCTS
 from feedgate.session import new_version_id, shared_dir, work_dir
 from feedgate.sources import csv, incremental, tables
 from feedgate.sources.staging import stage_fields, staged_feed
+from feedgate.streaming import classify_stream, windows
 
 
 def source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,3 +359,40 @@ def source_to_target_validation(spark: SparkSession, base_dir: str) -> DataFrame
         warehouse.read(spark, "stores", STORES_SCHEMA),
         warehouse.read(spark, "products", PRODUCTS_SCHEMA),
     )
+
+
+# Streaming -------------------------------------------------------------------------------
+
+
+def _stream_in_runs(spark: SparkSession, base_dir: str, start_stream, runs: int = 4) -> str:
+    """Stage the landed files in ``runs`` slices; after each slice, process what arrived.
+
+    Returns the output folder of the stream.
+    """
+    landing = tables.feed_landing(spark, base_dir)
+    stores, products = dimensions(spark, base_dir)
+    root = work_dir(spark, "streaming")
+    files = landing.select("feed_file").distinct().count()
+    per_run = max(1, -(-files // runs))
+    while incremental.stage_new_files(landing, f"{root}/staged", per_run) > 0:
+        query = start_stream(spark, f"{root}/staged/data/*", stores, products, f"{root}/out", f"{root}/checkpoint")
+        query.awaitTermination()
+    return f"{root}/out"
+
+
+def stream_classify_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify the feed as it is staged, file slice by file slice; return the current classification."""
+    out = _stream_in_runs(spark, base_dir, classify_stream.start_classification)
+    return classify_stream.current_classification(spark, out)
+
+
+def stream_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running received / accepted / quarantined / rejected totals of the streaming classification."""
+    out = _stream_in_runs(spark, base_dir, classify_stream.start_classification)
+    return classify_stream.current_totals(spark, out)
+
+
+def windowed_feed_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows and row-level exceptions per business date, late rows beyond 7 days dropped."""
+    out = _stream_in_runs(spark, base_dir, windows.start_windowed_volume)
+    return windows.current_windows(spark, out)
