@@ -1,0 +1,67 @@
+"""Every job with an SQL statement of its result agrees with DuckDB on the sf0.001 tables."""
+
+from __future__ import annotations
+
+import math
+
+import duckdb
+import pytest
+
+from feedgate.plans import jobs, sql_checks
+
+TABLES = ("source_panel", "feed_landing", "feed_manifest", "rule_book")
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.001/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(sql_checks.all_sql()))
+def test_job_matches_sql(spark, duck, data_dir, name):
+    got = [tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, f"{data_dir}/sf0.001").collect()]
+    want = [tuple(_norm(x) for x in r) for r in duck.execute(sql_checks.all_sql()[name]).fetchall()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+ORDERED = {
+    "failing_rows": lambda r: (-r["total_validation_failures"], r["source_row_id"]),
+    "exception_report": lambda r: (r["feed_file"], r["line_no"], r["source_row_id"]),
+    "records_per_date": lambda r: r["date"],
+    "feed_duplicate_keys": lambda r: (
+        -r["duplicate_count"], *[(v is not None, v or "") for v in (r["date"], r["store_id"], r["product_id"])]
+    ),
+    "negative_forecast_by_category": lambda r: (-r["negative_forecast_count"], r["category"] is None, r["category"] or ""),
+    "late_arrivals_by_date": lambda r: r["business_date"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_listing_order(spark, data_dir, name):
+    rows = getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect()
+    assert rows == sorted(rows, key=ORDERED[name])
+
+
+def test_status_and_reason_orders(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    statuses = [r["validation_status"] for r in jobs.classification_summary(spark, base).collect()]
+    assert statuses == [s for s in ("REJECT", "QUARANTINE", "ACCEPT") if s in statuses]
+    reasons = [r["exception_reason"] for r in jobs.exception_summary(spark, base).collect()]
+    assert reasons == ["Missing Product ID", "Unknown Store", "Unmapped Product", "Negative Inventory",
+                       "Duplicate Business Key"]
+    dispositions = [r["validation_status"] for r in jobs.exceptions_by_disposition(spark, base).collect()]
+    assert dispositions == sorted(dispositions)
