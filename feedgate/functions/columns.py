@@ -16,7 +16,11 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # An ISO calendar date written with four, two and two digits.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SURROUNDING_BLANKS = r"^\s+|\s+$"
+# Whitespace trimmed around numbers: space, tab, line feed, vertical tab, form feed, carriage return.
+BLANKS = " \t\n\u000b\f\r"
+# The only characters a decimal number can hold.
+DECIMAL_CHARS = "0123456789.eE+-"
+INTEGER_CHARS = "0123456789+-"
 
 STATUS_SEVERITY = ("REJECT", "QUARANTINE", "ACCEPT")
 
@@ -32,24 +36,33 @@ def flag(predicate: Column) -> Column:
 
 def trim_blanks(c: Column | str) -> Column:
     """Text without surrounding whitespace."""
-    return F.regexp_replace(_col(c), SURROUNDING_BLANKS, "")
+    return F.btrim(_col(c), F.lit(BLANKS))
+
+
+def _only(c: Column, chars: str) -> Column:
+    return F.length(F.translate(c, chars, "")) == 0
+
+
+def _decimal(c: Column) -> Column:
+    # Restricted to digits, point, exponent and signs, the cast accepts exactly
+    # DECIMAL_TEXT: its other spellings (NaN, Infinity, 1d, hex) need other characters.
+    return F.when(_only(c, DECIMAL_CHARS), c.try_cast("double"))
 
 
 def is_decimal_text(c: Column | str) -> Column:
-    """True when the text, as is, is a decimal number."""
-    return _col(c).rlike(DECIMAL_TEXT)
+    """True when the text, as is, is a decimal number (DECIMAL_TEXT)."""
+    return _decimal(_col(c)).isNotNull()
 
 
 def is_bigint_text(c: Column | str) -> Column:
-    """True when the text, as is, is a whole number within the 64-bit range."""
+    """True when the text, as is, is a whole number within the 64-bit range (INTEGER_TEXT)."""
     c = _col(c)
-    return c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
+    return _only(c, INTEGER_CHARS) & c.try_cast("bigint").isNotNull()
 
 
 def decimal_value(c: Column | str) -> Column:
     """The number the text holds once trimmed of blanks, else NULL."""
-    trimmed = trim_blanks(c)
-    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+    return _decimal(trim_blanks(c))
 
 
 def iso_date_value(c: Column | str) -> Column:

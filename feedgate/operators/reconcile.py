@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import severity_rank
+from feedgate.functions.columns import business_key, severity_rank
 from feedgate.operators.rules import STANDARD_RULES, Rule, apply_rules
 from feedgate.schema import FLAG_COLUMNS, KEY_COLUMNS
 
@@ -39,15 +39,14 @@ def key_rollup(
 ) -> DataFrame:
     """Per business key: row count and, per outcome, rows settled by row-level rules.
 
-    Output columns: the key columns, ``key_rows``, ``rows_<flag>`` for each
-    row-level rule, ``rows_any`` (rows failing any row-level rule),
-    ``rows_reject`` (rows a row-level REJECT rule settles) and the key's
-    ``unique_outcome`` handling is applied by the reports below.
+    Output columns: ``_key`` (the key as a struct), ``key_rows``,
+    ``rows_<flag>`` for each row-level rule, ``rows_any`` (rows failing any
+    row-level rule) and ``rows_reject`` (rows a row-level REJECT rule settles).
     """
     unique = [r for r in rules if r.kind == "unique"]
     if len(unique) != 1:
         raise ValueError("a key rollup needs exactly one unique rule")
-    key_cols = unique[0].columns
+    key = business_key(*unique[0].columns).alias("_key")
     row_rules = [r for r in rules if r.kind != "unique"]
     flagged = apply_rules(staged, row_rules, references)
     hit = {r.flag_name: F.col(r.flag_name) == 1 for r in row_rules}
@@ -58,7 +57,7 @@ def key_rollup(
         F.count_if(_any(list(hit.values()))).alias("rows_any"),
         F.count_if(reject).alias("rows_reject"),
     ]
-    return flagged.groupBy(*key_cols).agg(*aggs)
+    return flagged.groupBy(key).agg(*aggs)
 
 
 def _outcome_sums(rollup: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> dict[str, Column]:
@@ -155,7 +154,7 @@ def classification_summary(rollup: DataFrame) -> DataFrame:
 def feed_validation_counts(rollup: DataFrame, target: DataFrame) -> DataFrame:
     """One row of feed-level checks, with the clean target's volume beside the feed's."""
     s = _outcome_sums(rollup)
-    missing_store = F.sum(F.when(F.col("store_id").isNull(), F.col("key_rows")).otherwise(0))
+    missing_store = F.sum(F.when(F.col("_key.store_id").isNull(), F.col("key_rows")).otherwise(0))
     feed = rollup.agg(
         s["total"].alias("records_received"),
         F.coalesce(missing_store, F.lit(0)).cast("long").alias("missing_store_ids"),
