@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.schema import ARRIVAL_ORDER, FEED_COLUMNS, STAGED_FEED_SCHEMA
+from feedgate.session import work_dir
 from feedgate.sources import store
 
 # Field texts read as missing, matched exactly (case-sensitive, untrimmed):
@@ -60,14 +61,18 @@ def number_rows(df: DataFrame, order_cols, id_col: str = "source_row_id", start:
     """Add ``id_col``: the 1-based position of each row in ``order_cols`` order, plus ``start``.
 
     Rows are range-partitioned and sorted (a distributed sort, so no task holds
-    more than its range), tagged with their partition and place in it, and the
-    tagged rows are checkpointed to the shared folder so that later reads see
-    exactly the same tags. Per-partition row counts (one row per partition, so
-    bounded by the partition count) are turned into running offsets and
-    broadcast back. Rows equal in every order column take adjacent positions.
+    more than its range) and tagged with their partition and place in it. The
+    tagged rows are written once as Parquet below the shared folder, which
+    cuts the lineage: every later read sees exactly the same tags, even after
+    an executor is lost. Per-partition row counts (one row per partition, so
+    bounded by the partition count) become running offsets, broadcast back.
+    Rows equal in every order column take adjacent positions.
     """
+    spark = df.sparkSession
     tagged = df.orderBy(*order_cols).withColumn(_POINTER, F.monotonically_increasing_id())
-    frozen = tagged.checkpoint(eager=True)
+    path = work_dir(spark, "row_numbers")
+    tagged.write.mode("errorifexists").parquet(path)
+    frozen = spark.read.schema(tagged.schema).parquet(path)
     part = F.shiftright(F.col(_POINTER), 33)
     counts = frozen.groupBy(part.alias(_PART)).agg(
         F.count(F.lit(1)).alias("_rows"), F.min(_POINTER).alias("_first")
