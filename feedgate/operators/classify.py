@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import severity_rank
 from feedgate.operators.rules import (
     STANDARD_RULES,
     Rule,
@@ -85,6 +86,20 @@ def classified_table(staged: DataFrame, stores: DataFrame, products: DataFrame)
     )
 
 
+def classified_feed(classified: DataFrame) -> DataFrame:
+    """Every row with flags, status and reason: rejected first, then quarantined, then accepted, by row id."""
+    return classified.select(
+        "source_row_id",
+        "date",
+        "store_id",
+        "product_id",
+        "inventory_level",
+        *FLAG_COLUMNS,
+        "validation_status",
+        "primary_validation_reason",
+    ).orderBy(severity_rank("validation_status"), "source_row_id")
+
+
 def failing_rows(classified: DataFrame) -> DataFrame:
     """Rows failing at least one rule, most failures first, then by row id."""
     total = total_failures_column(STANDARD_RULES).alias("total_validation_failures")

@@ -81,6 +81,12 @@ def classify_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify.classify_feed(feed_with_ids(spark, base_dir), stores, products)
 
 
+def classified_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every staged row with flags, status and reason, most severe first."""
+    stores, products = dimensions(spark, base_dir)
+    return classify.classified_feed(classify.classify(feed_with_ids(spark, base_dir), stores, products))
+
+
 def failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     stores, products = dimensions(spark, base_dir)
     return classify.failing_rows(classify.classify(feed_with_ids(spark, base_dir), stores, products))
@@ -321,6 +327,18 @@ def exceptions_by_disposition(spark: SparkSession, base_dir: str) -> DataFrame:
     return route.exceptions_by_disposition(warehouse.read(spark, "customer_feed_exceptions", CLASSIFIED_SCHEMA))
 
 
+def persisted_accepted_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the accepted table as stored."""
+    warehouse, _ = _persist(spark, base_dir)
+    return route.persisted_accepted_count(warehouse.read(spark, "accepted_customer_feed", CLASSIFIED_SCHEMA))
+
+
+def persisted_exception_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the exceptions table as stored."""
+    warehouse, _ = _persist(spark, base_dir)
+    return route.persisted_exception_count(warehouse.read(spark, "customer_feed_exceptions", CLASSIFIED_SCHEMA))
+
+
 def validation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """One complete validation run under a new run id, returning its audit row."""
     runs_root = f"{shared_dir(spark)}/feedgate/validation_runs"

@@ -47,7 +47,7 @@ def batches(spark: SparkSession, root: str) -> DataFrame:
 def write_batch(batch: DataFrame, batch_id: int, root: str, totals: dict | None = None) -> str:
     """Store one micro-batch's rows and commit them under ``batch_id``."""
     path = f"{root}/rows/{batch_id:012d}-{new_version_id()}"
-    batch.write.mode("errorifexists").parquet(path)
+    batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(path)
     record = [(int(batch_id), path, json.dumps(totals) if totals is not None else None, time.time_ns())]
     batch.sparkSession.createDataFrame(record, BATCH_SCHEMA).coalesce(1).write.mode("append").json(_log(root))
     return path
@@ -55,15 +55,11 @@ def write_batch(batch: DataFrame, batch_id: int, root: str, totals: dict | None
 
 def read_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Rows of every committed batch, with their batch id."""
-    committed = batches(spark, root).orderBy("batch_id").collect()  # one small record per batch
-    if not committed:
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-    frames = [spark.read.schema(schema).parquet(r["path"]).withColumn("batch_id", F.lit(r["batch_id"]).cast("long"))
-              for r in committed]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    paths = [r["path"] for r in batches(spark, root).select("path").collect()]  # one small record per batch
+    if not paths:
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(*paths)
 
 
 def latest_totals(spark: SparkSession, root: str, before_batch: int | None = None) -> dict | None:
