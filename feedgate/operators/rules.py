@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import business_key, decimal_value, flag
-from feedgate.operators.lookup import BROADCAST_MAX_ROWS, mark_reference_hits
+from feedgate.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast, mark_reference_hits
 
 OUTCOMES = ("REJECT", "QUARANTINE")
 ACCEPT = "ACCEPT"
@@ -117,18 +117,26 @@ def _ordered(rules: Sequence[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda r: r.priority)
 
 
-def with_key_counts(df: DataFrame, columns: Sequence[str], count_col: str) -> DataFrame:
+def with_key_counts(
+    df: DataFrame, columns: Sequence[str], count_col: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Add ``count_col``: how many rows share this row's values of ``columns`` (NULLs equal).
 
-    Counted by a grouped aggregate, which combines map-side, and joined back on
-    the key. A hot key is pre-aggregated before the shuffle and its rows can be
-    split across tasks by adaptive skew-join handling, unlike a window whose
-    partition would land whole in one task.
+    Keys are counted from the key columns alone, with map-side partial
+    aggregation, so a hot key collapses before the shuffle. Only repeated keys
+    are joined back; every other row's count is 1. When the repeated keys pass
+    a bounded size check they are broadcast and the rows themselves are never
+    shuffled; otherwise a shuffle join is used, whose skewed partitions
+    adaptive execution can split (a window by key could not be split).
     """
     key = f"{count_col}_key"
     keyed = df.withColumn(key, business_key(*columns))
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    return keyed.join(counts, key, "inner").drop(key)
+    repeated = (
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+    )
+    repeated = bounded_broadcast(repeated, max_broadcast_rows)
+    joined = keyed.join(repeated, key, "left")
+    return joined.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(1).cast("long"))).drop(key)
 
 
 def rule_predicate(rule: Rule, df_columns: Sequence[str] = ()) -> Column:
@@ -174,7 +182,7 @@ def apply_rules(
         elif rule.kind == "unique":
             if not unique_rules:
                 continue
-            out = with_key_counts(out, rule.columns, rule.count_column)
+            out = with_key_counts(out, rule.columns, rule.count_column, max_broadcast_rows)
             if not keep_key_counts:
                 helper_cols.append(rule.count_column)
         out = out.withColumn(rule.flag_name, flag(rule_predicate(rule)))
