@@ -7,6 +7,7 @@ executor never takes stored work with it.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -33,12 +34,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Root folder shared by the cluster, as named by ``spark.checkpoint.dir``.
 
     Falls back to the SparkContext checkpoint folder when it was set with
-    ``setCheckpointDir``. Raises when neither is set: a job must not invent a
-    machine-local folder, which executors on other hosts could not see.
+    ``setCheckpointDir``. When neither is set, a local-mode session (one
+    machine, no other executors) gets a fresh scratch folder as its checkpoint
+    folder; any other session raises, since a machine-local folder would be
+    invisible to executors on other hosts.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
