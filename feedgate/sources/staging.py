@@ -57,6 +57,17 @@ def stage_fields(landing: DataFrame, tokens=MISSING_VALUE_TOKENS) -> DataFrame:
     return landing.select(*lineage, *[missing_as_null(c, tokens) for c in FEED_COLUMNS])
 
 
+def sort_spreading_ties(df: DataFrame, order_cols) -> DataFrame:
+    """A global sort by ``order_cols`` in which rows equal in every order column keep input order.
+
+    The input order acts as a last sort key, so the range partitioner can cut
+    a very large group of identical rows (a line landed many times) into
+    several tasks instead of sending it whole to one.
+    """
+    tiebreak = "_input_order"
+    return df.withColumn(tiebreak, F.monotonically_increasing_id()).orderBy(*order_cols, tiebreak).drop(tiebreak)
+
+
 def number_rows(df: DataFrame, order_cols, id_col: str = "source_row_id", start: int = 0) -> DataFrame:
     """Add ``id_col``: the 1-based position of each row in ``order_cols`` order, plus ``start``.
 
@@ -66,10 +77,12 @@ def number_rows(df: DataFrame, order_cols, id_col: str = "source_row_id", start:
     cuts the lineage: every later read sees exactly the same tags, even after
     an executor is lost. Per-partition row counts (one row per partition, so
     bounded by the partition count) become running offsets, broadcast back.
-    Rows equal in every order column take adjacent positions.
+    Rows equal in every order column take adjacent positions, in input
+    order: a per-row tiebreaker from the input lets the range partitioner
+    split even a very large group of identical rows across tasks.
     """
     spark = df.sparkSession
-    tagged = df.orderBy(*order_cols).withColumn(_POINTER, F.monotonically_increasing_id())
+    tagged = sort_spreading_ties(df, order_cols).withColumn(_POINTER, F.monotonically_increasing_id())
     path = work_dir(spark, "row_numbers")
     tagged.write.mode("errorifexists").parquet(path)
     frozen = spark.read.schema(tagged.schema).parquet(path)

@@ -9,7 +9,7 @@ from feedgate.plans import load
 from feedgate.plans.warehouse import Warehouse
 from feedgate.schema import FEED_COLUMNS, FEED_LANDING_SCHEMA
 from feedgate.sources import csv
-from feedgate.sources.staging import MISSING_VALUE_TOKENS, number_rows, stage_fields, staged_feed
+from feedgate.sources.staging import MISSING_VALUE_TOKENS, number_rows, sort_spreading_ties, stage_fields, staged_feed
 from tests.conftest import landing_frame
 
 
@@ -30,6 +30,19 @@ def test_positions_with_an_offset_and_copies(spark):
     assert [(r["pos"], r["k"]) for r in numbered] == [(11, 1), (12, 1), (13, 1), (14, 2)]
 
 
+def test_a_large_group_of_identical_rows_is_spread_over_tasks(spark):
+    df = spark.range(40000).select(F.lit(1).alias("k"), (F.col("id") % 2).alias("g")).repartition(4)
+    # Keep adaptive execution from merging the small sorted ranges back into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = sort_spreading_ties(df, ["k"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 40000
+    numbered = number_rows(df, ["k"], "pos")
+    assert numbered.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")).first() == (1, 40000, 40000)
+
+
 def test_staged_feed_uses_arrival_order(spark):
     landing = landing_frame(
         spark,
