@@ -170,6 +170,15 @@ def feed_validation_counts(rollup: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def feed_vs_target_volume(staged: DataFrame, target: DataFrame) -> DataFrame:
+    """One row: feed rows, clean target rows and the signed difference."""
+    feed = staged.agg(F.count(F.lit(1)).alias("customer_records"))
+    clean = target.agg(F.count(F.lit(1)).alias("clean_target_records"))
+    return feed.crossJoin(clean).withColumn(
+        "row_difference", (F.col("customer_records") - F.col("clean_target_records")).cast("long")
+    )
+
+
 def flag_pattern_counts(flagged: DataFrame) -> DataFrame:
     """Rows per combination of the five flags that occurs."""
     return flagged.groupBy(*FLAG_COLUMNS).agg(F.count(F.lit(1)).alias("row_count")).orderBy(*FLAG_COLUMNS)

@@ -75,6 +75,11 @@ def feed_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile.feed_validation_counts(rollup(spark, base_dir), source(spark, base_dir))
 
 
+def feed_vs_target_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed volume against the clean target's, signed."""
+    return reconcile.feed_vs_target_volume(feed_fields(spark, base_dir), source(spark, base_dir))
+
+
 def classify_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every staged row with its five flags, status and primary reason."""
     stores, products = dimensions(spark, base_dir)
