@@ -36,3 +36,17 @@ def stack_rows(
     if keep_ordinal:
         return stacked
     return stacked.orderBy("_ordinal").drop("_ordinal")
+
+
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates into one row, without a join.
+
+    The frames are stacked (missing columns NULL) and folded with ``max``,
+    which keeps each frame's value, NULLs included. A union and a tiny
+    aggregate, so no Cartesian product appears in the plan.
+    """
+    stacked = one_row_frames[0]
+    for frame in one_row_frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    columns = [c for frame in one_row_frames for c in frame.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import business_key, severity_rank
+from feedgate.operators.frames import side_by_side
 from feedgate.operators.rules import STANDARD_RULES, Rule, apply_rules
 from feedgate.schema import FLAG_COLUMNS, KEY_COLUMNS
 
@@ -165,7 +166,7 @@ def feed_validation_counts(rollup: DataFrame, target: DataFrame) -> DataFrame:
         s["excess_duplicates"].alias("excess_duplicate_records"),
     )
     clean = target.agg(F.count(F.lit(1)).alias("clean_target_records"))
-    return feed.crossJoin(clean).withColumn(
+    return side_by_side(feed, clean).withColumn(
         "row_difference", (F.col("records_received") - F.col("clean_target_records")).cast("long")
     )
 
@@ -174,7 +175,7 @@ def feed_vs_target_volume(staged: DataFrame, target: DataFrame) -> DataFrame:
     """One row: feed rows, clean target rows and the signed difference."""
     feed = staged.agg(F.count(F.lit(1)).alias("customer_records"))
     clean = target.agg(F.count(F.lit(1)).alias("clean_target_records"))
-    return feed.crossJoin(clean).withColumn(
+    return side_by_side(feed, clean).withColumn(
         "row_difference", (F.col("customer_records") - F.col("clean_target_records")).cast("long")
     )
 

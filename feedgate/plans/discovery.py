@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from feedgate.functions.columns import business_key
 from feedgate.operators import checks
+from feedgate.operators.frames import side_by_side
 from feedgate.operators.profile import QUARTILES
 from feedgate.schema import KEY_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS
 
@@ -93,15 +94,15 @@ def source_to_target_validation(source: DataFrame, fact: DataFrame, stores: Data
         F.count_distinct("product_id").alias("products"),
         F.count(F.lit(1)).alias("daily_operations"),
     )
-    found = (
-        stores.agg(F.count(F.lit(1)).alias("stores"))
-        .crossJoin(products.agg(F.count(F.lit(1)).alias("products")))
-        .crossJoin(fact.agg(F.count(F.lit(1)).alias("daily_operations")))
-        .crossJoin(checks.target_duplicate_keys(fact).agg(F.count(F.lit(1)).alias("duplicate_keys")))
-        .crossJoin(checks.target_unknown_stores(fact, stores))
-        .crossJoin(checks.target_unknown_products(fact, products))
+    both = side_by_side(
+        expected.select(*[F.col(c).alias(f"e_{c}") for c in expected.columns]),
+        stores.agg(F.count(F.lit(1)).alias("stores")),
+        products.agg(F.count(F.lit(1)).alias("products")),
+        fact.agg(F.count(F.lit(1)).alias("daily_operations")),
+        checks.target_duplicate_keys(fact).agg(F.count(F.lit(1)).alias("duplicate_keys")),
+        checks.target_unknown_stores(fact, stores),
+        checks.target_unknown_products(fact, products),
     )
-    both = expected.select(*[F.col(c).alias(f"e_{c}") for c in expected.columns]).crossJoin(found)
     rows = [
         ("table_row_count", "stores", "e_stores", "stores"),
         ("table_row_count", "products", "e_products", "products"),
