@@ -310,7 +310,8 @@ def load_database(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _persist(spark: SparkSession, base_dir: str) -> tuple[Warehouse, DataFrame]:
-    warehouse = Warehouse.default(spark)
+    """Stage and route into a warehouse of this call's own, so concurrent callers never mix versions."""
+    warehouse = Warehouse(work_dir(spark, "routed_outputs"))
     staged = load.stage_feed(tables.feed_landing(spark, base_dir), warehouse)
     stores, products = dimensions(spark, base_dir)
     return warehouse, route.persist_classified_outputs(staged, stores, products, warehouse)
