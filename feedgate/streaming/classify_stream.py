@@ -131,10 +131,16 @@ def start_classification(
     see whole increments, as incremental staging writes them.
     """
 
+    # Totals of the last batch this query committed; the log is read only after a (re)start.
+    last = {}
+
     def commit(updates: DataFrame, batch_id: int) -> None:
         updates = updates.persist()
         try:
-            previous = sink.latest_totals(spark, out_root, before_batch=batch_id) or dict(ZERO_TOTALS)
+            if last.get("batch_id") == batch_id - 1:
+                previous = last["totals"]
+            else:
+                previous = sink.latest_totals(spark, out_root, before_batch=batch_id) or dict(ZERO_TOTALS)
             new_max = updates.agg(F.max("max_id")).first()[0]
             if new_max is None:
                 return
@@ -146,6 +152,7 @@ def start_classification(
                 totals = {k: previous[k] + delta[k] for k in ("received", *STATUSES)}
                 totals["max_id"] = int(new_max)
                 sink.write_batch(changes, batch_id, out_root, totals)
+                last.update(batch_id=batch_id, totals=totals)
             finally:
                 changes.unpersist()
         finally:
