@@ -26,16 +26,45 @@ def reference_values(ref: DataFrame, column: str, alias: str) -> DataFrame:
     return ref.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def mark_reference_hits(
-    df: DataFrame, target: str, ref: DataFrame, ref_column: str, hit_col: str, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Add boolean ``hit_col``: True where ``target`` equals a value of the reference.
+def reference_sets(
+    references, pairs, max_rows: int = BROADCAST_MAX_ROWS
+) -> dict:
+    """Distinct values of each (table, column) pair, computed together and stored once.
 
-    A left join against the distinct reference values, so every row of ``df`` is
-    kept exactly once whatever repeats in the reference.
+    All sets are built in one pass per source table, written to the shared
+    folder (they are small next to the feed) and read back, so the size check
+    and every later join read the stored copy instead of recomputing the
+    distinct values from the source. Each set comes back marked for broadcast
+    when it holds at most ``max_rows`` values. Returns {(table, column): frame
+    with one string column ``_ref``}.
     """
+    from feedgate.session import work_dir
+
+    pairs = list(dict.fromkeys(pairs))
+    if not pairs:
+        return {}
+    parts = [
+        references[table].select(F.lit(i).alias("_set"), F.col(column).cast("string").alias("_ref"))
+        for i, (table, column) in enumerate(pairs)
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    spark = union.sparkSession
+    path = work_dir(spark, "reference_sets")
+    union.where(F.col("_ref").isNotNull()).distinct().write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema("_set int, _ref string").parquet(path)
+    sizes = dict(stored.groupBy("_set").count().collect())  # one small row per set
+    out = {}
+    for i, pair in enumerate(pairs):
+        values = stored.where(F.col("_set") == i).select("_ref")
+        out[pair] = F.broadcast(values) if sizes.get(i, 0) <= max_rows else values
+    return out
+
+
+def mark_hits(df: DataFrame, target: str, values: DataFrame, hit_col: str) -> DataFrame:
+    """Add boolean ``hit_col``: True where ``target`` equals a value of a distinct ``_ref`` set."""
     key = f"{hit_col}_value"
-    values = reference_values(ref, ref_column, key).withColumn(hit_col, F.lit(True))
-    values = bounded_broadcast(values, max_rows)
-    joined = df.join(values, F.col(target) == F.col(key), "left")
+    marked = values.select(F.col("_ref").alias(key), F.lit(True).alias(hit_col))
+    joined = df.join(marked, F.col(target) == F.col(key), "left")
     return joined.drop(key).withColumn(hit_col, F.coalesce(F.col(hit_col), F.lit(False)))

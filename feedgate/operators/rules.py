@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import business_key, decimal_value, flag
-from feedgate.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast, mark_reference_hits
+from feedgate.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast, mark_hits, reference_sets
 
 OUTCOMES = ("REJECT", "QUARANTINE")
 ACCEPT = "ACCEPT"
@@ -152,6 +152,17 @@ def rule_predicate(rule: Rule, df_columns: Sequence[str] = ()) -> Column:
     return target.isNotNull() & ~F.col(hit)
 
 
+def reference_values_for(
+    rules: Sequence[Rule], references: Mapping[str, DataFrame], max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> dict:
+    """The stored, size-checked value sets the reference rules of ``rules`` need."""
+    lookups = [r for r in rules if r.kind == "reference"]
+    for rule in lookups:
+        if rule.reference_table not in references:
+            raise KeyError(f"rule {rule.flag_name} needs reference table {rule.reference_table!r}")
+    return reference_sets(references, [(r.reference_table, r.reference_column) for r in lookups], max_broadcast_rows)
+
+
 def apply_rules(
     df: DataFrame,
     rules: Sequence[Rule],
@@ -159,25 +170,24 @@ def apply_rules(
     keep_key_counts: bool = False,
     unique_rules: bool = True,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    value_sets: Mapping | None = None,
 ) -> DataFrame:
     """Add one 0/1 flag column per rule, in priority order.
 
     ``references`` maps a rule's ``reference_table`` to a frame holding its
-    ``reference_column``. With ``unique_rules=False`` the unique rules are left
-    out, for callers that resolve key groups by aggregation instead.
+    ``reference_column``; ``value_sets`` may carry sets already built by
+    ``reference_values_for`` so that repeated calls (one per micro-batch)
+    reuse them. With ``unique_rules=False`` the unique rules are left out, for
+    callers that resolve key groups by aggregation instead.
     """
-    references = references or {}
+    if value_sets is None:
+        value_sets = reference_values_for(rules, references or {}, max_broadcast_rows)
     out = df
     helper_cols = []
     for rule in _ordered(rules):
         if rule.kind == "reference":
-            if rule.reference_table not in references:
-                raise KeyError(f"rule {rule.flag_name} needs reference table {rule.reference_table!r}")
             hit = f"{rule.flag_name}_hit"
-            out = mark_reference_hits(
-                out, rule.columns[0], references[rule.reference_table], rule.reference_column, hit,
-                max_broadcast_rows,
-            )
+            out = mark_hits(out, rule.columns[0], value_sets[(rule.reference_table, rule.reference_column)], hit)
             helper_cols.append(hit)
         elif rule.kind == "unique":
             if not unique_rules:

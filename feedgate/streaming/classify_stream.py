@@ -25,7 +25,13 @@ from pyspark.sql import types as T
 
 from feedgate.functions.columns import business_key
 from feedgate.operators.classify import references
-from feedgate.operators.rules import STANDARD_RULES, apply_rules, reason_column, status_column
+from feedgate.operators.rules import (
+    STANDARD_RULES,
+    apply_rules,
+    reason_column,
+    reference_values_for,
+    status_column,
+)
 from feedgate.schema import KEY_COLUMNS, STAGED_FEED_SCHEMA
 from feedgate.streaming import sink
 
@@ -59,9 +65,9 @@ def staged_stream(spark: SparkSession, staged_data_glob: str) -> DataFrame:
     return spark.readStream.schema(STAGED_FEED_SCHEMA).parquet(staged_data_glob)
 
 
-def row_flags(staged: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def row_flags(staged: DataFrame, value_sets: dict) -> DataFrame:
     """Staged rows with the row-level flags and their key as one struct."""
-    flagged = apply_rules(staged, ROW_RULES, references(stores, products))
+    flagged = apply_rules(staged, ROW_RULES, value_sets=value_sets)
     return flagged.select(
         "source_row_id", *KEY_COLUMNS, "inventory_level", *ROW_FLAGS, business_key(*KEY_COLUMNS).alias("_key")
     )
@@ -131,6 +137,8 @@ def start_classification(
     see whole increments, as incremental staging writes them.
     """
 
+    # Reference sets are built and size-checked once per start, not per batch.
+    value_sets = reference_values_for(ROW_RULES, references(stores, products))
     # Totals of the last batch this query committed; the log is read only after a (re)start.
     last = {}
 
@@ -146,7 +154,7 @@ def start_classification(
                 return
             staged = spark.read.schema(STAGED_FEED_SCHEMA).parquet(staged_data_glob)
             mine = staged.where((F.col("source_row_id") > previous["max_id"]) & (F.col("source_row_id") <= new_max))
-            changes = batch_changes(row_flags(mine, stores, products), updates).persist()
+            changes = batch_changes(row_flags(mine, value_sets), updates).persist()
             try:
                 delta = status_deltas(changes)
                 totals = {k: previous[k] + delta[k] for k in ("received", *STATUSES)}
@@ -158,7 +166,7 @@ def start_classification(
         finally:
             updates.unpersist()
 
-    flagged = row_flags(staged_stream(spark, staged_data_glob), stores, products)
+    flagged = row_flags(staged_stream(spark, staged_data_glob), value_sets)
     writer = key_state(flagged).writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
