@@ -22,6 +22,7 @@ from feedgate.streaming import classify_stream, windows
 
 
 def source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The source panel with its explicit schema."""
     return tables.source_panel(spark, base_dir)
 
 
@@ -36,11 +37,13 @@ def feed_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dimensions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stores and products dimensions of the source."""
     src = source(spark, base_dir)
     return model.dim_stores(src), model.dim_products(src)
 
 
 def rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-key counters of the staged feed that the count reports are computed from."""
     stores, products = dimensions(spark, base_dir)
     return reconcile.key_rollup(feed_fields(spark, base_dir), classify.references(stores, products))
 
@@ -60,18 +63,22 @@ def reconciliation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconciliation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Received, affected and clean rows beside the rows each rule hits."""
     return reconcile.reconciliation_summary(rollup(spark, base_dir))
 
 
 def exception_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows hit by each of the five rules, in priority order, zeros kept."""
     return reconcile.exception_summary(rollup(spark, base_dir))
 
 
 def classification_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per validation status that occurs, most severe first."""
     return reconcile.classification_summary(rollup(spark, base_dir))
 
 
 def feed_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of feed-level checks: volume, missing ids, rule hits, excess duplicates, target volume."""
     return reconcile.feed_validation_counts(rollup(spark, base_dir), source(spark, base_dir))
 
 
@@ -93,24 +100,29 @@ def classified_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows failing at least one rule with their flags and failure count, worst first."""
     stores, products = dimensions(spark, base_dir)
     return classify.failing_rows(classify.classify(feed_with_ids(spark, base_dir), stores, products))
 
 
 def exception_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined and rejected rows with file and line, for the sender to fix."""
     stores, products = dimensions(spark, base_dir)
     return classify.exception_report(classify.classify(feed_with_ids(spark, base_dir), stores, products))
 
 
 def flag_pattern_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per combination of the five flags that occurs."""
     return reconcile.flag_pattern_counts(flagged_rows(spark, base_dir))
 
 
 def exceptions_by_store_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exception rows per staged store id and primary reason."""
     return reconcile.exceptions_by_store_reason(flagged_rows(spark, base_dir))
 
 
 def feed_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated business keys of the feed with their sizes, largest first."""
     return reconcile.feed_duplicate_keys(feed_fields(spark, base_dir))
 
 
@@ -118,23 +130,28 @@ def feed_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_stores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stores dimension: each store id of the source once."""
     return model.dim_stores(source(spark, base_dir))
 
 
 def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The products dimension: each product id of the source once."""
     return model.dim_products(source(spark, base_dir))
 
 
 def fact_daily_operations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily_operations fact: source columns, a real date, int counts."""
     return model.fact_daily_operations(source(spark, base_dir))
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows breaking each NOT NULL, primary-key and foreign-key constraint of the target."""
     src = source(spark, base_dir)
     return model.constraint_violations(model.fact_daily_operations(src), model.dim_stores(src), model.dim_products(src))
 
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of stores, products, daily_operations and the staged feed."""
     src = source(spark, base_dir)
     return checks.table_row_counts(
         {
@@ -147,28 +164,34 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def target_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business keys held by two or more fact rows."""
     return checks.target_duplicate_keys(fact_daily_operations(spark, base_dir))
 
 
 def target_unknown_stores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows whose store is missing from the stores dimension."""
     src = source(spark, base_dir)
     return checks.target_unknown_stores(model.fact_daily_operations(src), model.dim_stores(src))
 
 
 def target_unknown_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows whose product is missing from the products dimension."""
     src = source(spark, base_dir)
     return checks.target_unknown_products(model.fact_daily_operations(src), model.dim_products(src))
 
 
 def records_per_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows per date, in date order."""
     return checks.records_per_date(fact_daily_operations(spark, base_dir))
 
 
 def fact_quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of suspicious fact values: negative forecasts, zero sales or inventory, overselling, negatives."""
     return checks.fact_quality_checks(fact_daily_operations(spark, base_dir))
 
 
 def negative_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negative forecasts per category, largest first."""
     return checks.negative_forecast_by_category(fact_daily_operations(spark, base_dir))
 
 
@@ -178,66 +201,81 @@ def negative_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five source rows in key order."""
     return profile.preview_rows(source(spark, base_dir), 5)
 
 
 def profile_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and columns of the source."""
     return profile.profile_shape(source(spark, base_dir))
 
 
 def profile_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct stores, products and dates of the source."""
     return profile.profile_cardinality(source(spark, base_dir))
 
 
 def profile_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smallest and largest date text of the source."""
     return profile.profile_date_range(source(spark, base_dir))
 
 
 def profile_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows repeating an earlier business key, in the source and in the staged feed."""
     return profile.profile_duplicate_count(
         {"source_panel": source(spark, base_dir), "feed_landing": feed_fields(spark, base_dir)}
     )
 
 
 def profile_group_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of the number of source rows per date."""
     return profile.profile_group_sizes(source(spark, base_dir), "date")
 
 
 def profile_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values per source column (NULL, or NaN in floating-point columns)."""
     return profile.profile_null_counts(source(spark, base_dir))
 
 
 def profile_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type of each staged feed column inferred from its text."""
     return profile.profile_column_types(feed_fields(spark, base_dir))
 
 
 def profile_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, spread, interpolated quartiles and extremes of each numeric source column."""
     return profile.profile_numeric_summary(source(spark, base_dir))
 
 
 def approx_numeric_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles of each numeric source column from fixed-size sketches."""
     return profile.approx_numeric_quantiles(source(spark, base_dir))
 
 
 def approx_profile_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct ids, dates and business keys of the source and the feed."""
     return profile.approx_profile_cardinality(
         {"source_panel": source(spark, base_dir), "feed_landing": feed_fields(spark, base_dir)}
     )
 
 
 def negative_forecast_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source rows whose demand forecast is below zero."""
     return profile.negative_forecast_rows(source(spark, base_dir))
 
 
 def negative_forecast_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How negative-forecast rows spread over stores, products and categories."""
     return profile.negative_forecast_value_counts(source(spark, base_dir))
 
 
 def feed_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing fields per feed column after reading missing tokens as NULL."""
     return profile.feed_null_counts(feed_fields(spark, base_dir))
 
 
 def feed_numeric_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric feed fields holding text that is not a number, per column."""
     return profile.feed_numeric_parse_failures(feed_fields(spark, base_dir))
 
 
@@ -245,34 +283,42 @@ def feed_numeric_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def file_receipt_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared against landed lines per delivered file, with a receipt status."""
     return delivery.file_receipt_reconciliation(tables.feed_manifest(spark, base_dir), feed_fields(spark, base_dir))
 
 
 def file_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows received, accepted, quarantined and rejected per delivered file."""
     return delivery.file_status_counts(flagged_rows(spark, base_dir))
 
 
 def sender_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files and rows landed per delivery channel, with their outcomes."""
     return delivery.sender_scorecard(flagged_rows(spark, base_dir), tables.feed_manifest(spark, base_dir))
 
 
 def late_arrivals_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, late rows (over two days) and longest delay per business date."""
     return delivery.late_arrivals_by_date(feed_fields(spark, base_dir), late_days=2)
 
 
 def duplicate_group_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repeated business key: plain copies or conflicting versions."""
     return delivery.duplicate_group_conflicts(feed_fields(spark, base_dir))
 
 
 def feed_vs_target_volume_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows against target rows for every date text."""
     return delivery.feed_vs_target_volume_by_date(feed_fields(spark, base_dir), source(spark, base_dir))
 
 
 def feed_target_key_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business keys found only in the target or only in the feed."""
     return delivery.feed_target_key_diff(feed_fields(spark, base_dir), source(spark, base_dir))
 
 
 def resent_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered files whose every line repeats an earlier file."""
     return delivery.resent_files(feed_fields(spark, base_dir))
 
 
@@ -292,6 +338,7 @@ def classify_with_rule_book(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows failing each enabled rule of the rule book, zeros kept."""
     rules, refs = _rule_book_inputs(spark, base_dir)
     return reconcile.rule_hit_counts(apply_rules(feed_fields(spark, base_dir), rules, refs), rules)
 
@@ -329,6 +376,7 @@ def persisted_output_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exceptions_by_disposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored exception rows per status, read back from the exceptions table."""
     warehouse, _ = _persist(spark, base_dir)
     return route.exceptions_by_disposition(warehouse.read(spark, "customer_feed_exceptions", CLASSIFIED_SCHEMA))
 
@@ -369,6 +417,7 @@ def make_defective_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One long-format discovery report of the source."""
     return discovery.source_discovery(source(spark, base_dir))
 
 
