@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from feedgate.plans import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_reconciliation_report_reads_only_what_it_needs(spark, data_dir):
@@ -27,7 +34,7 @@ def test_classification_has_no_python_and_no_global_window(spark, data_dir):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             # Only the per-partition row counts of the id assignment (one row per partition) meet in one task.
-            assert "_row_part" in lines[i + 1], lines[i + 1]
+            assert "min(_row_pointer" in lines[i + 1], lines[i + 1]
     assert "Window [count" not in plan
 
 
