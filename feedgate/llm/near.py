@@ -29,14 +29,16 @@ SHINGLE = 5
 PERCENT = 85
 #: Share of linked pairs that meet in at least one node.
 RECALL = 0.999999
-TOKENS = 128
+TOKENS = 64
 BRANCHES = 2
 LEVELS = 4
 SMALL_NODE = 50
 #: Members of a node that are compared in one task, at most, with as many others.
 BLOCK = 1000
-#: Pairs that agree in less than this below the limit aren't compared in full: over six standard errors.
-MARGIN = 0.2
+#: Pairs that each group of a leaf may add in the first pass; further passes take more.
+WIDTH = 16
+#: Pairs whose tokens agree in this much less than the limit aren't compared in full: over five standard errors.
+MARGIN = 0.25
 
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -116,22 +118,23 @@ def _split(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "nodes", "tokens").mapInArrow(split, "node long, doc_id long")
 
 
-def leaf_nodes(sets: DataFrame, trees: int) -> DataFrame:
-    """(``node``, ``doc_id``) of all leaves with at least two members.
+def leaf_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+    """(``node``, ``doc_id``) of all leaves with at least two members, and the sets in them.
 
     A node with more than SMALL_NODE members is split again, up to LEVELS times.
     """
     roots = F.array(*(F.lit(t) for t in range(1, trees + 1))).cast("array<long>")
     frontier, leaves = sets.withColumn("nodes", roots), None
     for level in range(1, LEVELS + 1):
-        members = kept(_split(frontier))
-        sizes = members.groupBy("node").count().where("count > 1")
-        members = kept(members.join(sizes, "node"))
+        members = _split(frontier)
+        members = kept(members.join(members.groupBy("node").count().where("count > 1"), "node"))
+        if level == 1:
+            sets = kept(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
         leaf = members.where(F.col("count") <= SMALL_NODE) if level < LEVELS else members
         leaves = leaf if leaves is None else leaves.union(leaf)
         large = members.where(F.col("count") > SMALL_NODE).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
         frontier = sets.join(large, "doc_id")
-    return leaves.select("node", "doc_id")
+    return kept(leaves.select("node", "doc_id")), sets
 
 
 @F.pandas_udf(T.DoubleType())
@@ -150,60 +153,83 @@ def leader_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_agreement("left_tokens", "right_tokens") >= least).select("a", "b")
 
 
-def _block_pairs(left: pd.DataFrame, right: pd.DataFrame | None, least: float, width: int) -> pd.DataFrame:
-    """Pairs of different components that may be linked: each component's best ``width``.
+def _tokens(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
 
-    ``rest`` says if there are more of them. Without ``right``, ``left`` is paired with itself.
+
+def _compare_blocks(least: float, width: int):
+    """A task that pairs two blocks of a leaf, or one with itself.
+
+    It returns pairs of different groups that may be linked: for each group the
+    ``width`` whose tokens agree most. ``rest`` says that there are more.
     """
-    other = left if right is None else right
-    a, b = (np.frombuffer(b"".join(x["tokens"]), np.uint32).reshape(-1, TOKENS) for x in (left, other))
-    found = []
-    for i in range(len(a)):
-        agree = (a[i] == b).mean(axis=1)
-        may = (agree >= least) & (other["component"].to_numpy() != left["component"].iat[i])
-        if right is None:
-            may[: i + 1] = False
-        j = np.flatnonzero(may)
-        found.append(pd.DataFrame({"i": i, "j": j, "agree": agree[j]}))
-    pairs = pd.concat(found).sort_values(["agree", "i", "j"], ascending=[False, True, True], ignore_index=True)
-    ends = [left["component"].to_numpy()[pairs["i"]], other["component"].to_numpy()[pairs["j"]]]
-    near = np.zeros(len(pairs), bool)
-    for end in ends:
-        near |= (pairs.groupby(end).cumcount() < width).to_numpy()
-    x = left["doc_id"].to_numpy()[pairs["i"][near]]
-    y = other["doc_id"].to_numpy()[pairs["j"][near]]
-    return pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y), "rest": bool((~near).any())})
-
-
-def cross_pairs(leaves: DataFrame, sets: DataFrame, found: DataFrame, least: float, width: int) -> DataFrame:
-    """Pairs in one leaf but not yet in one component, from exhaustive comparison of tokens.
-
-    Large leaves are cut into blocks of about BLOCK members, and each task
-    compares two blocks.
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, groups, own = (np.asarray(rows.column(c)) for c in ("doc_id", "found", "own"))
+        i, j = rows.column("i")[0].as_py(), rows.column("j")[0].as_py()
+        tokens = _tokens(rows.column("tokens"))
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        pairs, agree = [np.empty((2, 0), np.int64)], [np.empty(0)]
+        for number, a in enumerate(left):
+            others = right[number + 1 :] if i == j else right
+            others = others[groups[others] != groups[a]]
+            same = (tokens[others] == tokens[a]).mean(axis=1)
+            near = same >= least
+            pairs.append(np.stack([np.full(near.sum(), a), others[near]]))
+            agree.append(same[near])
+        a, b = np.concatenate(pairs, axis=1)
+        chosen = np.ones(len(a), bool)
+        if len(a) > width:
+            order = np.lexsort((ids[b], ids[a], -np.concatenate(agree)))
+            a, b = a[order], b[order]
+            ranks = (pd.Series(groups[x]).groupby(groups[x]).cumcount().to_numpy() for x in (a, b))
+            chosen = np.minimum(*ranks) < width
+        x, y = ids[a[chosen]], ids[b[chosen]]
+        node, rest = rows.column("node")[0].as_py(), not chosen.all()
+        return pa.table(
+            {"node": np.full(len(x), node), "a": np.minimum(x, y), "b": np.maximum(x, y), "rest": np.full(len(x), rest)}
+        )
+
+    return compare
+
+
+def cross_pairs(members: DataFrame, sets: DataFrame, least: float, width: int) -> DataFrame:
+    """Pairs that may be linked though they aren't in one group yet.
+
+    ``members`` has the ``node`` and ``doc_id`` of leaves, the group ``found`` so
+    far, and the group ``within`` which pairs are looked for. Every leaf is
+    compared exhaustively; large ones are cut into blocks of about BLOCK members,
+    and each task compares two.
     """
-    members = leaves.join(found, leaves.doc_id == found.node_id, "left").select(
-        "node", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = members.groupBy("node").agg(
-        F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
+    key = ["node", "within"]
+    split = members.groupBy(key).agg(
+        F.count("*").alias("members"), F.min("found").alias("low"), F.max("found").alias("high")
     )
-    blocks = split.where("low < high").select("node", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    blocks = split.where("low < high").select(*key, F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     tasks = (
-        members.join(blocks, "node")
-        .withColumn("own", own)
+        members.join(blocks, key)
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "doc_id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
         .join(sets.select("doc_id", "tokens"), "doc_id")
+        .select(*key, "i", "j", "own", "doc_id", "found", "tokens")
+    )
+    return tasks.groupBy(*key, "i", "j").applyInArrow(
+        _compare_blocks(least, width), "node long, a long, b long, rest boolean"
     )
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        i, j = block["i"].iat[0], block["j"].iat[0]
-        if i == j:
-            return _block_pairs(block, None, least, width)
-        return _block_pairs(block[block["own"] == i], block[block["own"] == j], least, width)
 
-    return tasks.groupBy("node", "i", "j").applyInPandas(compare, "a long, b long, rest boolean")
+def _grouped(leaves: DataFrame, **links: DataFrame | None) -> DataFrame:
+    """``leaves`` with each document's component by some links, in a column of the given name."""
+    for name, found in links.items():
+        if found is None:
+            leaves = leaves.withColumn(name, F.lit(0).cast("long"))
+            continue
+        found = found.select(F.col("node").alias("linked_id"), F.col("component").alias("smallest"))
+        leaves = leaves.join(found, leaves.doc_id == found.linked_id, "left").select(
+            *leaves.columns, F.coalesce("smallest", "doc_id").alias(name)
+        )
+    return leaves
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -255,30 +281,37 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
         .agg(F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
     )
     sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "tokens")
-    leaves = kept(leaf_nodes(sets, trees_needed(percent / 100)))
-
-    tested = kept(leader_pairs(leaves, sets, least))
-    links, full = None, None
-    pairs, width = tested, 4
+    leaves, sets = leaf_nodes(sets, trees_needed(percent / 100))
+
+    # Groups are first guessed from pairs with the smallest member of each leaf.
+    # All that may be linked beyond them is added before any full set is read,
+    # so that texts are fetched once.
+    pairs = kept(leader_pairs(leaves, sets, least))
+    guess = kept(components(pairs))
+    width = WIDTH
+    while True:
+        found = kept(cross_pairs(_grouped(leaves, within=None, found=guess), sets, least, width))
+        pairs = kept(pairs.union(found.select("a", "b")).distinct())
+        if found.where("rest").isEmpty():
+            break
+        guess, width = kept(components(pairs)), width * 8
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    full = kept(full_sets(docs, ends, shingle))
+    links = kept(linked(pairs, full, percent))
+    found = kept(components(links))
+
+    # Where a guessed group falls apart, its parts may still be linked by other pairs.
+    width = WIDTH
     while True:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        missing = ends if full is None else ends.join(full, "doc_id", "left_anti")
-        new_sets = kept(full_sets(docs, missing, shingle))
-        full = new_sets if full is None else full.union(new_sets)
-        new_links = kept(linked(pairs, full, percent))
-        links = new_links if links is None else links.union(new_links)
-        found = kept(components(links).withColumnRenamed("node", "node_id"))
-        while True:
-            candidates = kept(cross_pairs(leaves, sets, found, least, width))
-            pairs = kept(candidates.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
-            if not pairs.isEmpty() or candidates.where("rest").isEmpty():
-                break
-            width *= 8
-        if pairs.isEmpty():
+        more = kept(cross_pairs(_grouped(leaves, within=guess, found=found), sets, least, width))
+        new = more.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+        links = kept(links.union(linked(new, full, percent)))
+        found = kept(components(links))
+        if more.where("rest").isEmpty():
             break
-        tested, width = tested.union(pairs), width * 8
+        pairs, width = kept(pairs.union(new)), width * 8
 
-    grouped = classes.join(found, classes.first_id == found.node_id, "left").select(
+    grouped = classes.join(found, classes.first_id == found.node, "left").select(
         *key, F.coalesce("component", "first_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")

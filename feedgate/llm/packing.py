@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from feedgate.llm.differencing import balanced_bins
-from feedgate.llm.tokens import TextEncoder
+from feedgate.llm.tokens import TextEncoder, text_encoder
 from feedgate.llm.words import slices
 
 #: Rests dealt at a time: more leave less padding and take longer.
@@ -121,6 +121,6 @@ def packed_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacit
     """
 
     def pack(batches):
-        yield from _pieces(batches, TextEncoder(tokenizer_file), end_id, capacity)
+        yield from _pieces(batches, text_encoder(tokenizer_file), end_id, capacity)
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)

@@ -9,12 +9,14 @@ numpy. Texts where this cut isn't safe are encoded as they are.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_PIECES = 400_000
+#: Encoded pieces that a Python worker remembers: about 150 bytes each.
+CACHE_PIECES = 1_000_000
 _PIECES_AT_ONCE = 200
 _BLANK = r"[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space next to other white space or at the end; also the mark that _by_pieces uses.
@@ -113,6 +115,12 @@ class TextEncoder:
         self.sizes.append(sizes)
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of a file, kept for all tasks of one Python worker."""
+    return TextEncoder(tokenizer_file)
+
+
 def literal(text: str) -> str:
     """``text`` as a pattern that matches itself."""
     return "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in text)
