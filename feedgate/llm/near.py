@@ -12,12 +12,12 @@ as asked for. Whether two sets are linked is always decided on the full sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,10 +33,9 @@ TOKENS = 64
 BRANCHES = 2
 LEVELS = 4
 SMALL_NODE = 50
-#: Members of a node that are compared in one task, at most, with as many others.
-BLOCK = 1000
-#: Pairs that each group of a leaf may add in the first pass; further passes take more.
-WIDTH = 16
+#: Members of a leaf, and shingles of a group, that one task compares; larger ones are cut into blocks.
+LARGE_LEAF = 10_000
+LARGE_GROUP = 4_000_000
 #: Pairs whose tokens agree in this much less than the limit aren't compared in full: over five standard errors.
 MARGIN = 0.25
 
@@ -153,83 +152,73 @@ def leader_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_agreement("left_tokens", "right_tokens") >= least).select("a", "b")
 
 
-def _tokens(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
+def _ties(ids: np.ndarray, groups: np.ndarray, similar: Callable[[int], np.ndarray]) -> pa.Table:
+    """Pairs that tie together all groups between which there is a similar pair.
 
+    ``similar`` compares one member with all. Members are compared until only
+    the largest group has some left that weren't, so no pair of different groups
+    is missed, while those that are in one group already cost nothing.
+    """
+    groups, ties = groups.copy(), []
+    waiting = np.ones(len(ids), bool)
+    while True:
+        names, sizes = np.unique(groups, return_counts=True)
+        largest = names[sizes.argmax()] if sizes.max() > 1 else None
+        left = np.flatnonzero(waiting & (groups != largest) if largest is not None else waiting)
+        if len(names) == 1 or not len(left):
+            return pa.table({"a": [a for a, _ in ties], "b": [b for _, b in ties]}, pa.schema(_TIES))
+        for one in left:
+            waiting[one] = False
+            others = np.flatnonzero(similar(one) & (groups != groups[one]))
+            if len(others):
+                joined, first = np.unique(groups[others], return_index=True)
+                ties += [tuple(sorted((int(ids[one]), int(ids[other])))) for other in others[first]]
+                groups[np.isin(groups, joined)] = groups[one]
+                break
 
-def _compare_blocks(least: float, width: int):
-    """A task that pairs two blocks of a leaf, or one with itself.
 
-    It returns pairs of different groups that may be linked: for each group the
-    ``width`` whose tokens agree most. ``rest`` says that there are more.
-    """
+_TIES = [("a", pa.int64()), ("b", pa.int64())]
 
-    def compare(rows: pa.Table) -> pa.Table:
-        ids, groups, own = (np.asarray(rows.column(c)) for c in ("doc_id", "found", "own"))
-        i, j = rows.column("i")[0].as_py(), rows.column("j")[0].as_py()
-        tokens = _tokens(rows.column("tokens"))
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        pairs, agree = [np.empty((2, 0), np.int64)], [np.empty(0)]
-        for number, a in enumerate(left):
-            others = right[number + 1 :] if i == j else right
-            others = others[groups[others] != groups[a]]
-            same = (tokens[others] == tokens[a]).mean(axis=1)
-            near = same >= least
-            pairs.append(np.stack([np.full(near.sum(), a), others[near]]))
-            agree.append(same[near])
-        a, b = np.concatenate(pairs, axis=1)
-        chosen = np.ones(len(a), bool)
-        if len(a) > width:
-            order = np.lexsort((ids[b], ids[a], -np.concatenate(agree)))
-            a, b = a[order], b[order]
-            ranks = (pd.Series(groups[x]).groupby(groups[x]).cumcount().to_numpy() for x in (a, b))
-            chosen = np.minimum(*ranks) < width
-        x, y = ids[a[chosen]], ids[b[chosen]]
-        node, rest = rows.column("node")[0].as_py(), not chosen.all()
-        return pa.table(
-            {"node": np.full(len(x), node), "a": np.minimum(x, y), "b": np.maximum(x, y), "rest": np.full(len(x), rest)}
-        )
-
-    return compare
-
-
-def cross_pairs(members: DataFrame, sets: DataFrame, least: float, width: int) -> DataFrame:
-    """Pairs that may be linked though they aren't in one group yet.
-
-    ``members`` has the ``node`` and ``doc_id`` of leaves, the group ``found`` so
-    far, and the group ``within`` which pairs are looked for. Every leaf is
-    compared exhaustively; large ones are cut into blocks of about BLOCK members,
-    and each task compares two.
+
+def _in_blocks(members: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
+    """``members`` with the tasks (``i``, ``j``) that compare them with the others of their ``key``.
+
+    Where the weights of a key add up to more than ``limit``, its members are dealt
+    over blocks, and there is a task for every two blocks.
     """
-    key = ["node", "within"]
-    split = members.groupBy(key).agg(
-        F.count("*").alias("members"), F.min("found").alias("low"), F.max("found").alias("high")
-    )
-    blocks = split.where("low < high").select(*key, F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    tasks = (
+    blocks = members.groupBy(key).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
+    return (
         members.join(blocks, key)
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-        .join(sets.select("doc_id", "tokens"), "doc_id")
-        .select(*key, "i", "j", "own", "doc_id", "found", "tokens")
+        .where("blocks = 1 or own <> other")
+        .withColumns({"i": F.least("own", other), "j": F.greatest("own", other)})
+        .drop("own", "other", "blocks")
     )
-    return tasks.groupBy(*key, "i", "j").applyInArrow(
-        _compare_blocks(least, width), "node long, a long, b long, rest boolean"
+
+
+def leaf_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs that tie together all members of leaves whose tokens agree enough.
+
+    Each member is compared with the smallest of its leaf first. Leaves that
+    aren't one group after that are compared exhaustively.
+    """
+    pairs = kept(leader_pairs(leaves, sets, least))
+    found = components(pairs).select(F.col("node").alias("linked_id"), "component")
+    members = leaves.join(found, leaves.doc_id == found.linked_id, "left").select(
+        "node", "doc_id", F.coalesce("component", "doc_id").alias("group")
     )
+    mixed = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = members.join(mixed, "node", "left_semi")
 
+    def compare(rows: pa.Table) -> pa.Table:
+        tokens = np.frombuffer(b"".join(rows.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
+        ids, groups = np.asarray(rows.column("doc_id")), np.asarray(rows.column("group"))
+        return _ties(ids, groups, lambda one: (tokens == tokens[one]).mean(axis=1) >= least)
 
-def _grouped(leaves: DataFrame, **links: DataFrame | None) -> DataFrame:
-    """``leaves`` with each document's component by some links, in a column of the given name."""
-    for name, found in links.items():
-        if found is None:
-            leaves = leaves.withColumn(name, F.lit(0).cast("long"))
-            continue
-        found = found.select(F.col("node").alias("linked_id"), F.col("component").alias("smallest"))
-        leaves = leaves.join(found, leaves.doc_id == found.linked_id, "left").select(
-            *leaves.columns, F.coalesce("smallest", "doc_id").alias(name)
-        )
-    return leaves
+    tasks = _in_blocks(members, "node", F.lit(1), LARGE_LEAF).join(sets.select("doc_id", "tokens"), "doc_id")
+    return pairs.union(tasks.groupBy("node", "i", "j").applyInArrow(compare, "a long, b long"))
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -249,14 +238,32 @@ def full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have ``percent`` of their union in common, at least."""
-    left = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
-    right = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
-    common = F.size(F.array_intersect("left_set", "right_set"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("common", common)
-    union = F.size("left_set") + F.size("right_set") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+def linked(full: DataFrame, percent: int) -> DataFrame:
+    """Pairs that tie together all documents of each ``component`` that links lead to.
+
+    ``full`` has their ``doc_id`` and ``shingles``. Two documents are linked if
+    ``percent`` of the union of their sets is in both.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids = np.asarray(rows.column("doc_id"))
+        lists = rows.column("shingles").combine_chunks()
+        sizes = np.asarray(lists.value_lengths())
+        begins = np.cumsum(sizes) - sizes
+        _, shingles = np.unique(np.asarray(lists.flatten()), return_inverse=True)
+        mine = np.zeros(shingles.max() + 1, bool)
+
+        def similar(one: int) -> np.ndarray:
+            own = shingles[begins[one] : begins[one] + sizes[one]]
+            mine[own] = True
+            common = np.add.reduceat(mine[shingles].astype(np.int64), begins)
+            mine[own] = False
+            return 100 * common >= percent * (sizes + sizes[one] - common)
+
+        return _ties(ids, np.arange(len(ids)), similar)
+
+    tasks = _in_blocks(full, "component", F.size("shingles"), LARGE_GROUP)
+    return tasks.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
@@ -283,33 +290,11 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "tokens")
     leaves, sets = leaf_nodes(sets, trees_needed(percent / 100))
 
-    # Groups are first guessed from pairs with the smallest member of each leaf.
-    # All that may be linked beyond them is added before any full set is read,
-    # so that texts are fetched once.
-    pairs = kept(leader_pairs(leaves, sets, least))
-    guess = kept(components(pairs))
-    width = WIDTH
-    while True:
-        found = kept(cross_pairs(_grouped(leaves, within=None, found=guess), sets, least, width))
-        pairs = kept(pairs.union(found.select("a", "b")).distinct())
-        if found.where("rest").isEmpty():
-            break
-        guess, width = kept(components(pairs)), width * 8
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = kept(full_sets(docs, ends, shingle))
-    links = kept(linked(pairs, full, percent))
-    found = kept(components(links))
-
-    # Where a guessed group falls apart, its parts may still be linked by other pairs.
-    width = WIDTH
-    while True:
-        more = kept(cross_pairs(_grouped(leaves, within=guess, found=found), sets, least, width))
-        new = more.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-        links = kept(links.union(linked(new, full, percent)))
-        found = kept(components(links))
-        if more.where("rest").isEmpty():
-            break
-        pairs, width = kept(pairs.union(new)), width * 8
+    # Tokens tell which documents may be linked at all; only their texts are read again.
+    guess = kept(components(leaf_pairs(leaves, sets, least)))
+    full = full_sets(docs, guess.select(F.col("node").alias("doc_id")), shingle)
+    full = full.join(guess, full.doc_id == guess.node).select("component", "doc_id", "shingles")
+    found = components(linked(full, percent))
 
     grouped = classes.join(found, classes.first_id == found.node, "left").select(
         *key, F.coalesce("component", "first_id").alias("component_id")
