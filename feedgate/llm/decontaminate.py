@@ -22,6 +22,7 @@ from feedgate.llm.words import (
     find_words,
     hash_words,
     slices,
+    split_words,
     whole_windows,
     window_hashes,
 )
@@ -31,8 +32,6 @@ SHINGLE = 3
 #: Item words that are sent to the tasks at a time; further items take further passes.
 WORDS_AT_ONCE = 1_000_000
 
-_BLANKS = bytes(b if keep else 0x20 for b, keep in enumerate(PLAIN_WORDS.keep))
-
 
 class ItemWindows:
     """The distinct windows of some items, and the shingle by which each is found.
@@ -44,7 +43,8 @@ class ItemWindows:
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         found: dict[tuple[bytes, ...], set[str]] = {}
         for name, text in items:
-            words = _split(find_words(pa.array([text]), PLAIN_WORDS), 0, None)
+            found_words = find_words(pa.array([text]), PLAIN_WORDS)
+            words = split_words(found_words, PLAIN_WORDS, 0, len(found_words.starts))
             for at in range(max(1, len(words) - window + 1) if words else 0):
                 found.setdefault(tuple(words[at : at + window]), set()).update({name} - {None})
         self.words = list(found)
@@ -94,7 +94,7 @@ class ItemWindows:
             inside = (start >= words.first[text]) & (start + self.lengths[window] <= words.first[text + 1])
             window, start = window[inside], start[inside]
             equal = [
-                _split(words, a, a + len(self.words[w])) == list(self.words[w])
+                split_words(words, PLAIN_WORDS, a, a + len(self.words[w])) == list(self.words[w])
                 for a, w in zip(start.tolist(), window.tolist(), strict=True)
             ]
             places.append(start[equal])
@@ -102,14 +102,6 @@ class ItemWindows:
         return np.concatenate(places), np.concatenate(numbers)
 
 
-def _split(words: Words, begin: int, end: int | None) -> list[bytes]:
-    """The words from number ``begin`` to before number ``end``."""
-    if not len(words.starts):
-        return []
-    data = words.data[words.starts[begin] : words.ends[-1 if end is None else end - 1]]
-    return data.tobytes().translate(_BLANKS).split()
-
-
 def _shingles(words: tuple[bytes, ...]) -> np.ndarray:
     joined = find_words(pa.array([b" ".join(words)], pa.binary()).cast(pa.string()), PLAIN_WORDS)
     return window_hashes(hash_words(joined), min(SHINGLE, len(words)))

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.decontaminate import contamination
 from feedgate.llm.exact import exact_groups
+from feedgate.llm.html_text import extract_pages
 from feedgate.llm.language import fit_languages, identify_languages
+from feedgate.llm.licenses import scan_licenses
 from feedgate.llm.near import near_groups
 from feedgate.llm.packing import packed_pieces
 from feedgate.llm.substrings import repeated_passages
+from feedgate.llm.token_files import read_token_files, write_token_files
 from feedgate.llm.urls import judge_urls
+from feedgate.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Every third document, by a checksum of its id, is kept out of training.
@@ -47,6 +51,21 @@ def decontaminate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document names a licence, and which."""
+    found = scan_licenses(table(spark, sf_dir, "documents"))
+    family = F.filter("places", lambda p: p.family)
+
+    def labels(places: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(places.label)))
+
+    return found.select(
+        "doc_id", F.size(family).cast("long").alias("n_base"), F.array_min(family.word).alias("first_word"),
+        F.array_max(family.word).alias("last_word"), labels(family).alias("base_labels"),
+        labels(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out third."""
     docs = table(spark, sf_dir, "documents")
@@ -54,6 +73,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", (fold() == HELD_OUT).alias("held_out"), "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_pages(table(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def deduplicate_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 13 words that earlier ones have."""
     found = repeated_passages(table(spark, sf_dir, "documents"))
@@ -65,6 +91,14 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_groups(table(spark, sf_dir, "documents"))
 
 
+def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place and checksum in token files written and read again."""
+    path = work_dir(spark, "token-files")
+    write_token_files(table(spark, sf_dir, "documents"), path, tokenizer_file(), end_id=2)
+    found = read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 ids."""
     pieces = packed_pieces(table(spark, sf_dir, "documents"), tokenizer_file())

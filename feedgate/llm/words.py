@@ -108,6 +108,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def split_words(words: Words, rule: WordRule, begin: int, end: int) -> list[bytes]:
+    """The words from number ``begin`` to before number ``end``, as ``rule`` reads them."""
+    if begin >= end:
+        return []
+    blanks = bytes(b if keep else 0x20 for b, keep in enumerate(rule.keep))
+    return words.data[words.starts[begin] : words.ends[end - 1]].tobytes().translate(blanks).split()
+
+
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, read eight bytes at a time."""
     lengths = words.ends - words.starts
