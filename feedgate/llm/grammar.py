@@ -59,24 +59,31 @@ def compress_ids(ids: np.ndarray, ends: np.ndarray, base: int, limit: int = 1 <<
         if free <= 0 or len(symbols) < 2:
             break
         codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        bucket = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+        bucket = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
         often = np.bincount(bucket, minlength=_BUCKETS)[bucket] >= LEAST_COUNT
         often[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
         at = np.flatnonzero(often)
-        distinct, number, counts = np.unique(codes[at], return_inverse=True, return_counts=True)
-        chosen = np.argsort(-counts, kind="stable")[:free]
-        chosen = chosen[counts[chosen] >= LEAST_COUNT]
+        # One pair speaks for each bucket; a later round may take the others.
+        bucket, codes = bucket[at], codes[at]
+        speaker = np.zeros(_BUCKETS, np.uint64)
+        speaker[bucket] = codes
+        same = speaker[bucket] == codes
+        at, bucket = at[same], bucket[same]
+        counts = np.bincount(bucket, minlength=_BUCKETS)
+        chosen = np.flatnonzero(counts >= LEAST_COUNT)
+        chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:free]]
         if not len(chosen):
             break
-        rule = np.full(len(distinct), -1)
+        rule = np.full(_BUCKETS, -1, np.int32)
         rule[chosen] = np.arange(len(chosen))
-        at, own = at[rule[number] >= 0], rule[number][rule[number] >= 0]
+        own = rule[bucket]
+        at, own = at[own >= 0], own[own >= 0]
         # Of overlapping pairs in a run, every other one is replaced.
         opens = np.append(True, np.diff(at) != 1)
         run_start = at[opens][np.cumsum(opens) - 1]
         alternate = (at - run_start) % 2 == 0
         at, own = at[alternate], own[alternate]
-        both = np.stack([distinct[chosen] >> np.uint64(32), distinct[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        both = np.stack([speaker[chosen] >> np.uint64(32), speaker[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         known = Grammar(base, np.concatenate(pairs), lengths)
         lengths = np.append(lengths, known.sizes(both[:, 0]) + known.sizes(both[:, 1]))
         symbols[at] = base + len(known.lengths) + own

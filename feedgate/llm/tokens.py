@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Encoded pieces that a Python worker remembers: about 150 bytes each.
-CACHE_PIECES = 1_000_000
-_PIECES_AT_ONCE = 200
+CACHE_PIECES = 300_000
+_PIECES_AT_ONCE = 100
 _BLANK = r"[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space next to other white space or at the end; also the mark that _by_pieces uses.
 _UNSAFE = rf"{_BLANK} | {_BLANK}| $|\x{{0}}"
@@ -77,11 +77,11 @@ class TextEncoder:
         pieces = table[np.asarray(coded.indices)]
         sizes, ids = np.concatenate(self.sizes), np.concatenate(self.ids)
         self.sizes, self.ids = [sizes], [ids]
-        begins = np.cumsum(sizes) - sizes
+        begins = (np.cumsum(sizes) - sizes).astype(np.int32)
         lengths = sizes[pieces]
         ends = np.cumsum(lengths)
-        at = np.arange(ends[-1] if len(ends) else 0)
-        at += np.repeat(begins[pieces] - (ends - lengths), lengths)
+        at = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+        at += np.repeat(begins[pieces] - (ends - lengths).astype(np.int32), lengths)
         bounds = np.asarray(lists.offsets)
         total = np.concatenate([[0], ends])
         return ids[at], total[bounds[1:]] - total[bounds[:-1]]
@@ -99,7 +99,7 @@ class TextEncoder:
         for run, e in zip(runs, self._plain([" " + " ".join(r) for r in runs]), strict=True):
             ids = np.array(e.ids, np.int32)
             self._store(run, ids, np.diff(np.flatnonzero(self.opens[ids]), append=len(ids)))
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int32, len(pieces))
 
     def _plain(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
