@@ -23,16 +23,17 @@ def components(links: DataFrame) -> DataFrame:
     steps, which only ever need a minimum by node, until nothing changes.
     """
     edges = kept(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    before = None
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        down = large.where("u <> v").distinct()
-        least = _with_least(down)
-        small = least.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
-        rewired = kept(small.where("u <> v").distinct())
-        # Stars of smallest nodes are left as they are by both steps.
-        if rewired.exceptAll(edges).isEmpty() and edges.exceptAll(rewired).isEmpty():
+        # Both steps leave stars around smallest nodes as they are.
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
-        edges = rewired
+        before = now
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = _with_least(large.where("u <> v"))
+        small = least.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
+        edges = kept(small.where("u <> v").distinct())

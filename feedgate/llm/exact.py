@@ -66,13 +66,14 @@ def exact_groups(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         .agg(F.min(order).alias("best"), F.count("*").alias("members"))
         .select("digest", F.col("best.doc_id").alias("best_id"), "members")
     )
-    grouped = F.col("members").isNotNull()
-    keep_id = F.when(grouped, F.col("best_id")).otherwise(F.col("doc_id"))
-    return hashed.join(groups, "digest", "left").select(
+    # Texts without company have no part in the join, where they would all meet under a null digest.
+    alone = hashed.where("not suspect").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"), "digest")
+    together = hashed.where("suspect").join(groups, "digest").select("doc_id", "best_id", "members", "digest")
+    return together.union(alone).select(
         "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("members", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        F.col("best_id").alias("keep_id"),
+        F.col("members").cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(F.col("best_id")).alias("kept"),
         "digest",
     )
 

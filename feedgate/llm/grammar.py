@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 4
+ROUNDS = 3
 #: A pair is worth a rule from this many occurrences.
 LEAST_COUNT = 12
 _BUCKETS = 1 << 20

@@ -34,7 +34,8 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
          "th": {"td", "th"}, "option": {"option"}}
 #: Elements that such an end doesn't reach over.
 _HOLDS = set("article aside body div footer form header main nav section table ul ol dl blockquote".split())
-_CONTAINERS = {"article", "main", "section", "div", "td", "body", "blockquote"}
+#: The empty tag is the page itself, for text outside all elements.
+_CONTAINERS = {"", "article", "main", "section", "div", "td", "body", "blockquote"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Elements without article text.
@@ -136,7 +137,7 @@ def read_page(source: str) -> Page:
         if other and not node.other:
             close_block()
         node = Node(
-            tag, f"{node.path}>{tag}{shown}", node, node.other or other,
+            tag, node.path if tag == "html" else f"{node.path}>{tag}{shown}", node, node.other or other,
             tag not in _HEADINGS and (node.header or header or tag == "header"), node.link or tag == "a",
         )
         page.nodes.append(node)

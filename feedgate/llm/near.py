@@ -205,9 +205,10 @@ def leaf_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     aren't one group after that are compared exhaustively.
     """
     pairs = kept(leader_pairs(leaves, sets, least))
-    found = components(pairs).select(F.col("node").alias("linked_id"), "component")
+    # Members paired with the same leader are tied together through it.
+    found = pairs.groupBy(F.col("b").alias("linked_id")).agg(F.min("a").alias("leader"))
     members = leaves.join(found, leaves.doc_id == found.linked_id, "left").select(
-        "node", "doc_id", F.coalesce("component", "doc_id").alias("group")
+        "node", "doc_id", F.coalesce("leader", "doc_id").alias("group")
     )
     mixed = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     members = members.join(mixed, "node", "left_semi")

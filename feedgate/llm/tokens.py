@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Encoded pieces that a Python worker remembers: about 150 bytes each.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 600_000
 _PIECES_AT_ONCE = 100
 _BLANK = r"[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space next to other white space or at the end; also the mark that _by_pieces uses.
@@ -90,7 +91,10 @@ class TextEncoder:
         """The number of each piece in the store of encoded pieces; new ones are encoded."""
         if len(self.known) > CACHE_PIECES:
             self._forget()
-        new = [p for p in pieces if p not in self.known]
+        known, unknown = self.known.get, repeat(-1)
+        numbers = np.fromiter(map(known, pieces, unknown), np.int32, len(pieces))
+        missing = np.flatnonzero(numbers < 0)
+        new = [pieces[i] for i in missing.tolist()]
         first = [p for p in new if p[:1] == "\0"]
         later = [p for p in new if p[:1] != "\0"]
         if first:
@@ -99,7 +103,8 @@ class TextEncoder:
         for run, e in zip(runs, self._plain([" " + " ".join(r) for r in runs]), strict=True):
             ids = np.array(e.ids, np.int32)
             self._store(run, ids, np.diff(np.flatnonzero(self.opens[ids]), append=len(ids)))
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int32, len(pieces))
+        numbers[missing] = [self.known[p] for p in new]
+        return numbers
 
     def _plain(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
