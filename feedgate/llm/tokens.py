@@ -1,9 +1,10 @@
 """Token ids of whole texts, fast enough for a corpus.
 
 A byte-level BPE never joins bytes across a space that follows a visible
-character, so a text can be cut at such spaces. Each distinct piece of a batch
-is encoded once, by the tokenizer itself, and the ids are put together with
-numpy. Texts where this cut isn't safe are encoded as they are.
+character, nor a letter with a punctuation mark after it (but for apostrophes),
+nor a single line break with what stands around it. So a text can be cut there.
+Each distinct piece of a batch is encoded once, by the tokenizer itself, and the
+ids are put together with numpy. Texts where this isn't safe are encoded whole.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ _BLANK = r"[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{
 #: A space next to other white space or at the end; also the mark that _by_pieces uses.
 _UNSAFE = rf"{_BLANK} | {_BLANK}| $|\x{{0}}"
 
+#: Cuts without a space: around single line breaks, and between a letter and punctuation.
+_CUTS = (
+    (r"([!-~\x{c0}-\x{24f}])\n([!-~\x{c0}-\x{24f}])", "\\1 \0\n \0\\2"),
+    (r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])([!-&(-/:-@\[-`{-~])", "\\1 \0\\2"),
+)
+
 
 class TextEncoder:
     """Encodes Arrow arrays of texts with a tokenizer file of the byte-level BPE kind."""
@@ -68,8 +75,10 @@ class TextEncoder:
         return out, counts
 
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of texts that can be cut at every space."""
-        # The first piece of a text has no space before it, so a mark keeps it apart.
+        """Ids of texts that can be cut."""
+        # Pieces without a space before them are marked.
+        for pattern, cut in _CUTS:
+            texts = pc.replace_substring_regex(texts, pattern, cut)
         mark, nothing = (pa.scalar(x, pa.large_string()) for x in ("\0", ""))
         marked = pc.binary_join_element_wise(mark, texts, nothing)
         lists = pc.split_pattern(marked, " ")
