@@ -1,24 +1,22 @@
-"""Joins against reference sets whose size is checked before broadcasting."""
+"""Joins against reference sets that are stored first, so that the planner knows their size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference set shipped to every executor; larger sets are joined by shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+from feedgate.session import work_dir
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
 
-    The check runs a bounded count. Beyond the bound the frame is returned as
-    is, so the planner picks a shuffle join and adaptive execution can still
-    split skewed partitions.
+    Joins with it need no hint: the planner knows its size in bytes and picks
+    the join from that, and what built it isn't run again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reference_values(ref: DataFrame, column: str, alias: str) -> DataFrame:
@@ -26,20 +24,13 @@ def reference_values(ref: DataFrame, column: str, alias: str) -> DataFrame:
     return ref.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def reference_sets(
-    references, pairs, max_rows: int = BROADCAST_MAX_ROWS
-) -> dict:
+def reference_sets(references, pairs) -> dict:
     """Distinct values of each (table, column) pair, computed together and stored once.
 
-    All sets are built in one pass per source table, written to the shared
-    folder (they are small next to the feed) and read back, so the size check
-    and every later join read the stored copy instead of recomputing the
-    distinct values from the source. Each set comes back marked for broadcast
-    when it holds at most ``max_rows`` values. Returns {(table, column): frame
-    with one string column ``_ref``}.
+    All sets are written to the shared folder together (they are small next to
+    the feed), so every later join reads the stored copy instead of the source.
+    Returns {(table, column): frame with one string column ``_ref``}.
     """
-    from feedgate.session import work_dir
-
     pairs = list(dict.fromkeys(pairs))
     if not pairs:
         return {}
@@ -50,16 +41,8 @@ def reference_sets(
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    spark = union.sparkSession
-    path = work_dir(spark, "reference_sets")
-    union.where(F.col("_ref").isNotNull()).distinct().write.mode("errorifexists").parquet(path)
-    stored = spark.read.schema("_set int, _ref string").parquet(path)
-    sizes = dict(stored.groupBy("_set").count().collect())  # one small row per set
-    out = {}
-    for i, pair in enumerate(pairs):
-        values = stored.where(F.col("_set") == i).select("_ref")
-        out[pair] = F.broadcast(values) if sizes.get(i, 0) <= max_rows else values
-    return out
+    sets = stored(union.where(F.col("_ref").isNotNull()).distinct(), "reference_sets")
+    return {pair: sets.where(F.col("_set") == i).select("_ref") for i, pair in enumerate(pairs)}
 
 
 def mark_hits(df: DataFrame, target: str, values: DataFrame, hit_col: str) -> DataFrame:

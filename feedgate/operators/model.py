@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import business_key
-from feedgate.operators.lookup import bounded_broadcast, reference_values
+from feedgate.operators.lookup import reference_values
 from feedgate.schema import DAILY_OPERATIONS_SCHEMA, KEY_COLUMNS
 
 # Fact columns declared NOT NULL by the target model.
@@ -59,7 +59,7 @@ def _rows_in_bad_key_groups(df: DataFrame, key_cols) -> DataFrame:
 
 def _orphans(fact: DataFrame, column: str, dim: DataFrame) -> DataFrame:
     """One-row frame: fact rows whose non-NULL ``column`` equals no dimension id."""
-    values = bounded_broadcast(reference_values(dim, column, "_ref"))
+    values = reference_values(dim, column, "_ref")
     missing = fact.select(column).where(F.col(column).isNotNull()).join(values, F.col(column) == F.col("_ref"), "left_anti")
     return missing.agg(F.count(F.lit(1)).cast("long").alias("v"))
 

@@ -100,12 +100,15 @@ def profile_numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC_COLU
     """Per numeric column: count, mean, sample std, min, interpolated quartiles, max.
 
     The columns are unpivoted into (column_name, value) and aggregated by
-    column name, so one scan feeds every column's statistics.
+    column name, so one scan feeds every column's statistics. A column without
+    values has count 0 and no other figures.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value"
     )
     stats = long.groupBy("column_name").agg(*_summary("value", T.DoubleType()))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    stats = names.join(stats, "column_name", "left").fillna(0, ["count"])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return _spread_quartiles(stats).orderBy(order)
 

@@ -206,7 +206,11 @@ def feed_duplicate_keys(staged: DataFrame) -> DataFrame:
 
 
 def rule_hit_counts(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows failing each rule, zeros kept, one row per rule."""
+    """Rows failing each rule, zeros kept, one row per rule (none without rules)."""
+    if not rules:
+        return flagged.sparkSession.createDataFrame(
+            [], "rule_id bigint, flag_name string, reason_label string, outcome_status string, failed_rows bigint"
+        )
     one_row = flagged.agg(*[F.count_if(F.col(r.flag_name) == 1).alias(r.flag_name) for r in rules])
     meta = flagged.sparkSession.createDataFrame(
         [(r.rule_id, r.flag_name, r.reason_label, r.outcome_status, i) for i, r in enumerate(rules)],

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import business_key, decimal_value, flag
-from feedgate.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast, mark_hits, reference_sets
+from feedgate.operators.lookup import mark_hits, reference_sets, stored
 
 OUTCOMES = ("REJECT", "QUARANTINE")
 ACCEPT = "ACCEPT"
@@ -117,25 +117,21 @@ def _ordered(rules: Sequence[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda r: r.priority)
 
 
-def with_key_counts(
-    df: DataFrame, columns: Sequence[str], count_col: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def with_key_counts(df: DataFrame, columns: Sequence[str], count_col: str) -> DataFrame:
     """Add ``count_col``: how many rows share this row's values of ``columns`` (NULLs equal).
 
     Keys are counted from the key columns alone, with map-side partial
     aggregation, so a hot key collapses before the shuffle. Only repeated keys
-    are joined back; every other row's count is 1. When the repeated keys pass
-    a bounded size check they are broadcast and the rows themselves are never
-    shuffled; otherwise a shuffle join is used, whose skewed partitions
-    adaptive execution can split (a window by key could not be split).
+    are stored and joined back; every other row's count is 1. Few repeated keys
+    are broadcast by the planner; many are joined by a shuffle whose skewed
+    partitions adaptive execution can split (a window by key could not be split).
     """
     key = f"{count_col}_key"
     keyed = df.withColumn(key, business_key(*columns))
     repeated = (
         keyed.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
     )
-    repeated = bounded_broadcast(repeated, max_broadcast_rows)
-    joined = keyed.join(repeated, key, "left")
+    joined = keyed.join(stored(repeated, "repeated_keys"), key, "left")
     return joined.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(1).cast("long"))).drop(key)
 
 
@@ -152,15 +148,13 @@ def rule_predicate(rule: Rule, df_columns: Sequence[str] = ()) -> Column:
     return target.isNotNull() & ~F.col(hit)
 
 
-def reference_values_for(
-    rules: Sequence[Rule], references: Mapping[str, DataFrame], max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> dict:
-    """The stored, size-checked value sets the reference rules of ``rules`` need."""
+def reference_values_for(rules: Sequence[Rule], references: Mapping[str, DataFrame]) -> dict:
+    """The stored value sets the reference rules of ``rules`` need."""
     lookups = [r for r in rules if r.kind == "reference"]
     for rule in lookups:
         if rule.reference_table not in references:
             raise KeyError(f"rule {rule.flag_name} needs reference table {rule.reference_table!r}")
-    return reference_sets(references, [(r.reference_table, r.reference_column) for r in lookups], max_broadcast_rows)
+    return reference_sets(references, [(r.reference_table, r.reference_column) for r in lookups])
 
 
 def apply_rules(
@@ -169,7 +163,6 @@ def apply_rules(
     references: Mapping[str, DataFrame] | None = None,
     keep_key_counts: bool = False,
     unique_rules: bool = True,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     value_sets: Mapping | None = None,
 ) -> DataFrame:
     """Add one 0/1 flag column per rule, in priority order.
@@ -181,7 +174,7 @@ def apply_rules(
     callers that resolve key groups by aggregation instead.
     """
     if value_sets is None:
-        value_sets = reference_values_for(rules, references or {}, max_broadcast_rows)
+        value_sets = reference_values_for(rules, references or {})
     out = df
     helper_cols = []
     for rule in _ordered(rules):
@@ -192,7 +185,7 @@ def apply_rules(
         elif rule.kind == "unique":
             if not unique_rules:
                 continue
-            out = with_key_counts(out, rule.columns, rule.count_column, max_broadcast_rows)
+            out = with_key_counts(out, rule.columns, rule.count_column)
             if not keep_key_counts:
                 helper_cols.append(rule.count_column)
         out = out.withColumn(rule.flag_name, flag(rule_predicate(rule)))

@@ -1,7 +1,9 @@
 """Feed volume per business-date window, with a lateness bound.
 
 Event time is the row's business date (strict ``yyyy-MM-dd``; other spellings
-have no event time and are not windowed). The watermark trails the newest
+have no event time and are not windowed), taken as midnight in UTC. Rows dated in
+the future aren't windowed either: one wrong year would close all windows for
+good. The watermark trails the newest
 business date seen by the lateness bound; a row whose window has already been
 closed by the watermark is dropped rather than reopening it. Exceptions here
 are rows failing a row-level rule, which is final when the row arrives; the
@@ -10,7 +12,7 @@ duplicate rule depends on later rows and is left to the classification stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,23 +34,29 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
+def _utc_date(time: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def windowed_volume(
     staged: DataFrame, stores: DataFrame, products: DataFrame, window: str = "1 day", lateness: str = "7 days"
 ) -> DataFrame:
     """Rows and row-level exceptions per business-date window (a streaming aggregation)."""
     flagged = apply_rules(staged, ROW_RULES, references(stores, products))
     failed = F.greatest(*[F.col(r.flag_name) for r in ROW_RULES])
-    dated = flagged.select(
-        F.to_timestamp(iso_date_value("date")).alias("event_time"), failed.alias("failed")
-    ).where(F.col("event_time").isNotNull())
+    event_time = F.timestamp_seconds(F.unix_date(iso_date_value("date")) * 86400)
+    dated = flagged.select(event_time.alias("event_time"), failed.alias("failed")).where(
+        F.col("event_time") <= F.current_timestamp()
+    )
     counts = (
         dated.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", window))
         .agg(F.count(F.lit(1)).alias("received_rows"), F.sum("failed").cast("long").alias("exception_rows"))
     )
     return counts.select(
-        F.to_date(F.col("window.start")).alias("window_start"),
-        F.to_date(F.col("window.end")).alias("window_end"),
+        _utc_date(F.col("window.start")).alias("window_start"),
+        _utc_date(F.col("window.end")).alias("window_end"),
         "received_rows",
         "exception_rows",
     )

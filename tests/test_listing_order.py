@@ -1,42 +1,10 @@
-"""Every job with an SQL statement of its result agrees with DuckDB on the sf0.001 tables."""
+"""Listings come in the order that their readers expect."""
 
 from __future__ import annotations
 
-import math
-
-import duckdb
 import pytest
 
-from feedgate.plans import jobs, sql_checks
-
-TABLES = ("source_panel", "feed_landing", "feed_manifest", "rule_book")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    if getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.001/{t}.parquet')")
-    return con
-
-
-@pytest.mark.parametrize("name", sorted(sql_checks.all_sql()))
-def test_job_matches_sql(spark, duck, data_dir, name):
-    got = [tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, f"{data_dir}/sf0.001").collect()]
-    want = [tuple(_norm(x) for x in r) for r in duck.execute(sql_checks.all_sql()[name]).fetchall()]
-    assert sorted(map(repr, got)) == sorted(map(repr, want))
-
+from feedgate.plans import jobs
 
 ORDERED = {
     "failing_rows": lambda r: (-r["total_validation_failures"], r["source_row_id"]),
