@@ -2,9 +2,10 @@
 
 Each run picks the landed files not yet staged, in (received_at, feed_file)
 order, numbers their lines after the largest id staged so far, writes them as
-a new increment together with the list of files it holds, and then appends one
-commit record. A run stopped before its commit leaves nothing visible, so the
-next run starts again from the first unstaged file with the same ids.
+a new increment together with the list of files it holds, appends one commit
+record, and moves the increment to where readers and streams look. A run stopped
+before its commit leaves nothing visible, so the next run starts again from the
+first unstaged file with the same ids; one stopped after it is finished then.
 """
 
 from __future__ import annotations
@@ -39,15 +40,38 @@ FILES_SCHEMA = T.StructType(
 )
 
 
+def _move_in(spark: SparkSession, increment: str, root: str) -> None:
+    """Move a finished increment to where readers and streams look; nothing to do if it is there."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source, target = paths(f"{root}/writing/{increment}"), paths(f"{root}/data/{increment}")
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.exists(source):
+        return
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _record(spark: SparkSession, root: str, record: tuple) -> None:
+    """Add one increment to the log; from then on its files count as staged."""
+    spark.createDataFrame([record], INCREMENT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_increments")
+
+
 def increments(spark: SparkSession, root: str) -> list:
-    """Committed increments, oldest first (one small record per run)."""
+    """Committed increments, oldest first (one small record per run).
+
+    If the last run died after its record was written, its data is moved in now.
+    """
     try:
         log = spark.read.schema(INCREMENT_SCHEMA).json(f"{root}/_increments")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return []
         raise
-    return log.orderBy("last_id").collect()
+    done = log.orderBy("last_id").collect()
+    if done:
+        _move_in(spark, done[-1]["data_path"].rsplit("/", 1)[-1], root)
+    return done
 
 
 def staged_files(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +112,10 @@ def stage_new_files(landing: DataFrame, root: str, max_files: int | None = None)
     increment = new_version_id()
     data_path = f"{root}/data/{increment}"
     files_path = f"{root}/files/{increment}"
-    staged_feed(rows, start=last_id).write.mode("errorifexists").parquet(data_path)
-    written = spark.read.schema(STAGED_FEED_SCHEMA).parquet(data_path)
+    # Streams list the data folder, so an increment only appears there once it is recorded, and whole.
+    writing_path = f"{root}/writing/{increment}"
+    staged_feed(rows, start=last_id).write.mode("errorifexists").parquet(writing_path)
+    written = spark.read.schema(STAGED_FEED_SCHEMA).parquet(writing_path)
     files = written.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("rows"), F.min("source_row_id").alias("first_id"), F.max("source_row_id").alias("last_id")
     )
@@ -97,8 +123,8 @@ def stage_new_files(landing: DataFrame, root: str, max_files: int | None = None)
     summary = spark.read.schema(FILES_SCHEMA).parquet(files_path).agg(
         F.count(F.lit(1)).alias("n"), F.max("last_id").alias("last_id")
     ).first()
-    record = [(increment, data_path, files_path, int(summary["last_id"]), time.time_ns())]
-    spark.createDataFrame(record, INCREMENT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_increments")
+    _record(spark, root, (increment, data_path, files_path, int(summary["last_id"]), time.time_ns()))
+    _move_in(spark, increment, root)
     return int(summary["n"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators import classify, reconcile
@@ -47,6 +48,26 @@ def test_stream_follows_every_prefix(spark, scratch_dir):
         assert tuple(totals) == tuple(reconcile.reconciliation_report(rollup).first())
 
 
+@pytest.mark.parametrize("step", ["_record", "_move_in"])
+def test_stream_after_a_staging_run_that_died(spark, scratch_dir, monkeypatch, step):
+    stores, products = _dims(spark)
+    landing = landing_frame(spark, ROWS)
+    staged_root, out, cp = f"{scratch_dir}/staged", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        broken.setattr(incremental, step, die)
+        incremental.stage_new_files(landing, staged_root)
+    incremental.stage_new_files(landing, staged_root)
+    classify_stream.start_classification(spark, f"{staged_root}/data/*", stores, products, out, cp).awaitTermination()
+    rollup = reconcile.key_rollup(stage_fields(landing), classify.references(stores, products))
+    want = reconcile.reconciliation_report(rollup).first()
+    assert tuple(classify_stream.current_totals(spark, out).first()) == tuple(want)
+    assert want[0] == incremental.read_staged(spark, staged_root).count()
+
+
 def test_window_counts_drop_rows_beyond_the_lateness_bound(spark, scratch_dir):
     stores, products = _dims(spark)
     rows = [("f_1.csv", 2, "2024-01-01", "S1", "P1", "5"), ("f_1.csv", 3, "2024-01-20", "S1", "P1", "-5"),
