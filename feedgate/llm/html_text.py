@@ -31,7 +31,7 @@ _INLINE = set(
 )
 #: Elements that an opening tag of the same group ends.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-         "th": {"td", "th"}, "option": {"option"}}
+         "th": {"td", "th"}, "option": {"option"}}
 #: Elements that such an end doesn't reach over.
 _HOLDS = set("article aside body div footer form header main nav section table ul ol dl blockquote".split())
 #: The empty tag is the page itself, for text outside all elements.
@@ -139,7 +139,7 @@ def read_page(source: str) -> Page:
         node = Node(
             tag, node.path if tag == "html" else f"{node.path}>{tag}{shown}", node, node.other or other,
             tag not in _HEADINGS and (node.header or header or tag == "header"), node.link or tag == "a",
-        )
+        )
         page.nodes.append(node)
     text.append(source[end:])
     plain += 0 if node.link else len(source) - end

@@ -48,7 +48,7 @@ def decontaminate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-    )
+    )
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size(family).cast("long").alias("n_base"), F.array_min(family.word).alias("first_word"),
         F.array_max(family.word).alias("last_word"), labels(family).alias("base_labels"),
         labels(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
-    )
+    )
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     "symbols": symbols.astype("<u2" if base + len(grammar.lengths) <= 1 << 16 else "<u4").tobytes(),
                     "rules": grammar.pairs.astype("<u4").tobytes(),
                     "rule_lengths": grammar.lengths.astype("<u4").tobytes(),
-                }
+                }
                 start += len(ids)
                 yield pa.RecordBatch.from_arrays([pa.array([row[k]], t) for k, t in _SHARD.items()], list(_SHARD))
 

@@ -18,11 +18,11 @@ RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 STRICT_TERMS = (
     "casino", "cheap-pills", "escort", "free-bets", "hardcore", "jackpot", "malware", "phishing", "porn", "porno",
     "slots", "spam", "viagra", "warez", "xxx",
-)
+)
 SOFT_TERMS = (
     "ads", "adult", "bet", "bets", "bonus", "cheap", "click", "crack", "deal", "download", "farm", "free", "hot",
     "keygen", "loan", "loans", "pills", "poker", "popup", "prize", "promo", "sex", "torrent", "track", "tracker", "win",
-)
+)
 SOFT_LIMIT = 2
 
 
@@ -89,4 +89,4 @@ def judge_urls(pages: DataFrame, rules=RULES, strict=STRICT_TERMS, soft=SOFT_TER
     return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", by_terms).alias("verdict"), "terms.strict_terms", "terms.soft_terms",
-    )
+    )
