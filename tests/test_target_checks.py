@@ -36,7 +36,7 @@ def test_every_constraint(broken):
         "not_null_date": 1, "not_null_store_id": 1, "not_null_product_id": 0, "not_null_inventory_level": 1,
         "not_null_units_sold": 1, "not_null_units_ordered": 1, "not_null_price": 1,
         "pk_stores": 3, "pk_products": 2, "pk_daily_operations": 4, "fk_store": 1, "fk_product": 2,
-    }
+    }
 
 
 def test_reports_without_rules_or_rows(broken):
