@@ -38,6 +38,8 @@ def main(argv=None) -> int:
     parser.add_argument("base_dir", nargs="?", help="folder holding source_panel.parquet, feed_landing.parquet, ...")
     parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing (default 20)")
+    parser.add_argument("--root", help="folder of stored tables or progress to read, replace or go on with")
+    parser.add_argument("--run-id", help="validation_run: the run to start or go on with")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     known = available_jobs()
@@ -46,8 +48,12 @@ def main(argv=None) -> int:
         return 0
     if args.job not in known or not args.base_dir:
         parser.error(f"unknown job {args.job!r} or missing base_dir; use --list")
+    state = {name: value for name, value in (("root", args.root), ("run_id", args.run_id)) if value}
+    unknown = set(state) - set(inspect.signature(known[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"feedgate-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.base_dir)
+    result = known[args.job](spark, args.base_dir, **state)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

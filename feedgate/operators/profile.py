@@ -1,7 +1,7 @@
 """Profiles of the clean source and of the staged feed's text.
 
-Exact statistics (distinct counts, interpolated quartiles) come from built-in
-aggregates that combine partially on every executor before one small shuffle;
+Exact statistics come from built-in aggregates that combine partially on every
+executor before one small shuffle, and quartiles from sorted value counts;
 the approximate variants (HyperLogLog++ distinct counts, Greenwald-Khanna
 quantile sketches) keep every aggregation buffer a fixed size, for tables too
 large for exact answers.
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedgate.functions.columns import business_key, is_bigint_text, is_decimal_text, trim_blanks
 from feedgate.operators.frames import stack_rows
+from feedgate.operators.lookup import stored
 from feedgate.schema import FEED_COLUMNS, KEY_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -96,19 +97,64 @@ def profile_group_sizes(df: DataFrame, by: str = "date") -> DataFrame:
     return _spread_quartiles(stats)
 
 
+def exact_quartiles(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """Per numeric column, ``_q``: its three quartiles, interpolated between neighbours.
+
+    Values are counted, sorted over many tasks and stored; running totals then say
+    which values lie at a quartile's place. No task holds more than its range of a
+    column's values. A column without values has NULL quartiles.
+    """
+    counted = (
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+        .unpivot([], list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    ranges = stored(counted.orderBy("column_name", "value").withColumn("part", F.spark_partition_id()), "value_counts")
+    column = Window.partitionBy("column_name")
+    earlier = column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranges.groupBy("column_name", "part")
+        .agg(F.sum("rows").alias("in_part"))
+        .select("column_name", "part", F.coalesce(F.sum("in_part").over(earlier), F.lit(0)).alias("before"),
+                F.sum("in_part").over(column).alias("total"))
+    )
+    so_far = F.sum("rows").over(Window.partitionBy("column_name", "part").orderBy("value"))
+    placed = ranges.join(offsets, ["column_name", "part"]).withColumn("end", F.col("before") + so_far)
+
+    def value_at(place):
+        return F.max(F.when((place < F.col("end")) & (place >= F.col("end") - F.col("rows")), F.col("value")))
+
+    quartiles = []
+    for q in QUARTILES:
+        place = (F.col("total") - 1) * q
+        share = F.max(place - F.floor(place))
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        quartiles.append(F.when(share == 0, low).otherwise(low * (1 - share) + high * share))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(placed.groupBy("column_name").agg(F.array(*quartiles).alias("_q")), "column_name", "left")
+
+
 def profile_numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, interpolated quartiles, max.
 
     The columns are unpivoted into (column_name, value) and aggregated by
-    column name, so one scan feeds every column's statistics. A column without
-    values has count 0 and no other figures.
+    column name, so one scan feeds every column's statistics but the quartiles. A
+    column without values has count 0 and no other figures.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value"
     )
-    stats = long.groupBy("column_name").agg(*_summary("value", T.DoubleType()))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    stats = names.join(stats, "column_name", "left").fillna(0, ["count"])
+    value = F.col("value")
+    stats = long.groupBy("column_name").agg(
+        F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min"), F.max(value).alias("max"),
+    )
+    stats = (
+        exact_quartiles(df, columns).join(stats, "column_name", "left").fillna(0, ["count"])
+        .select("column_name", "count", "mean", "std", "min", "_q", "max")
+    )
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return _spread_quartiles(stats).orderBy(order)
 

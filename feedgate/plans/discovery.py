@@ -3,7 +3,7 @@
 Both return long-format rows (section, item, metric, value) so that one frame
 carries every measure however many columns the source has. The measures are
 computed in as few passes as the statistics allow: one aggregate over the
-table for everything row-wise, one grouped pass for per-date volumes.
+table for everything row-wise, one pass for quartiles, one for per-date volumes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from feedgate.functions.columns import business_key
 from feedgate.operators import checks
 from feedgate.operators.frames import side_by_side
-from feedgate.operators.profile import QUARTILES
+from feedgate.operators.profile import QUARTILES, exact_quartiles
 from feedgate.schema import KEY_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS
 
 
@@ -56,14 +56,15 @@ def source_discovery(source: DataFrame) -> DataFrame:
         for name, expr in stats.items():
             aggs.append(expr.alias(f"{name}_{c}"))
             entries.append(("distribution", c, name, f"{name}_{c}"))
-        aggs.append(F.percentile(v, list(QUARTILES)).alias(f"q_{c}"))
     aggs.append(F.count_if(F.col("demand_forecast") < 0).alias("neg"))
     entries.append(("anomalies", "demand_forecast", "negative_count", "neg"))
     one_row = source.agg(*aggs)
-    for c in NUMERIC_COLUMNS:
-        for i, q in enumerate(QUARTILES):
-            one_row = one_row.withColumn(f"p{int(q * 100)}_{c}", F.col(f"q_{c}")[i])
-            entries.append(("distribution", c, f"p{int(q * 100)}", f"p{int(q * 100)}_{c}"))
+    metrics = F.array(*[F.lit(f"p{int(q * 100)}") for q in QUARTILES])
+    column_order = F.array_position(F.array(*[F.lit(c) for c in NUMERIC_COLUMNS]), F.col("column_name"))
+    quartiles = exact_quartiles(source).select(
+        (column_order * len(QUARTILES) + 500).cast("int").alias("_o"), "column_name", F.posexplode(metrics).alias("i", "metric"), "_q"
+    ).select((F.col("_o") + F.col("i")).alias("_o"), F.lit("distribution").alias("section"), F.col("column_name").alias("item"),
+             "metric", F.get("_q", F.col("i")).alias("value"))
     type_rows = [
         ("types", f.name, "is_numeric", 1.0 if isinstance(f.dataType, T.NumericType) else 0.0)
         for f in source.schema.fields
@@ -77,7 +78,7 @@ def source_discovery(source: DataFrame) -> DataFrame:
     typed = spark.createDataFrame(
         [(1000 + i, *r) for i, r in enumerate(type_rows)], "_o int, section string, item string, metric string, value double"
     )
-    out = _long(one_row, entries).unionByName(typed).unionByName(
+    out = _long(one_row, entries).unionByName(quartiles).unionByName(typed).unionByName(
         _long(size_stats, size_entries).withColumn("_o", F.col("_o") + 2000)
     )
     return out.orderBy("_o").drop("_o")

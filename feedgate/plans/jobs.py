@@ -3,24 +3,31 @@
 Each job reads ``source_panel``, ``feed_landing``, ``feed_manifest`` and
 ``rule_book`` from ``base_dir`` (one ``<name>.parquet`` each) and returns its
 result lazily, except where it must store tables first. Jobs that store write
-below the shared folder named by ``spark.checkpoint.dir``.
+below the shared folder named by ``spark.checkpoint.dir``, or below ``root`` where
+the caller names one: an earlier call's tables are then read, replaced or gone on with.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.operators import checks, classify, delivery, inject, model, profile, reconcile
+from feedgate.operators import checks, classify, compare, delivery, inject, model, profile, reconcile
 from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
-from feedgate.plans import discovery, load, route, run
+from feedgate.plans import corrections, discovery, load, route, run
 from feedgate.plans.warehouse import Warehouse
-from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, PRODUCTS_SCHEMA, STORES_SCHEMA
+from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, FEED_COLUMNS, PRODUCTS_SCHEMA, STORES_SCHEMA
 from feedgate.session import new_version_id, shared_dir, work_dir
 from feedgate.sources import csv, incremental, tables
 from feedgate.sources.staging import stage_fields, staged_feed
 from feedgate.streaming import classify_stream, windows
 
 
+# The fields that the five rules read.
+CLASSIFIED_FIELDS = ("date", "store_id", "product_id", "inventory_level")
+
+
 def source(spark: SparkSession, base_dir: str) -> DataFrame:
     """The source panel with its explicit schema."""
     return tables.source_panel(spark, base_dir)
@@ -31,9 +38,9 @@ def feed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_fields(tables.feed_landing(spark, base_dir))
 
 
-def feed_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The staged feed with source_row_id (needs the shared checkpoint folder)."""
-    return staged_feed(tables.feed_landing(spark, base_dir))
+def feed_with_ids(spark: SparkSession, base_dir: str, columns: Sequence[str] = CLASSIFIED_FIELDS) -> DataFrame:
+    """The staged feed with source_row_id and the fields named (needs the shared checkpoint folder)."""
+    return staged_feed(tables.feed_landing(spark, base_dir), columns=columns)
 
 
 def dimensions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -322,6 +329,34 @@ def resent_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.resent_files(feed_fields(spark, base_dir))
 
 
+def sender_late_files(spark: SparkSession, base_dir: str, late_days: int = 2) -> DataFrame:
+    """Per sender, the files that landed over ``late_days`` after their newest business date."""
+    return delivery.sender_late_files(feed_fields(spark, base_dir), tables.feed_manifest(spark, base_dir), late_days)
+
+
+# The feed against the source -----------------------------------------------------------------
+
+
+def feed_value_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per column, the share of feed values outside what the source holds."""
+    return compare.feed_value_drift(feed_fields(spark, base_dir), source(spark, base_dir))
+
+
+def feed_target_value_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field that differs between a feed row and the target row of the same key."""
+    return compare.feed_target_value_diff(feed_with_ids(spark, base_dir, FEED_COLUMNS), source(spark, base_dir))
+
+
+def accepted_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing days in each store and product's accepted history."""
+    return compare.accepted_feed_gaps(flagged_rows(spark, base_dir))
+
+
+def unmatched_feed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store and product ids of the feed that the target lacks."""
+    return compare.unmatched_feed_ids(feed_fields(spark, base_dir), *dimensions(spark, base_dir))
+
+
 # Rule book -------------------------------------------------------------------------------
 
 
@@ -334,7 +369,8 @@ def _rule_book_inputs(spark: SparkSession, base_dir: str):
 def classify_with_rule_book(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify staged rows with the enabled rules of the rule book."""
     rules, refs = _rule_book_inputs(spark, base_dir)
-    return classify_with_rules(feed_with_ids(spark, base_dir), rules, refs)
+    fields = [c for c in FEED_COLUMNS if any(c in rule.columns for rule in rules)]
+    return classify_with_rules(feed_with_ids(spark, base_dir, fields), rules, refs)
 
 
 def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -346,67 +382,95 @@ def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Stored tables -------------------------------------------------------------------------
 
 
-def stage_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(root.rstrip("/")) if root else Warehouse.default(spark)
+
+
+def stage_feed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Stage the landed feed into the warehouse's customer_feed_raw and read it back."""
-    return load.stage_feed(tables.feed_landing(spark, base_dir), Warehouse.default(spark))
+    return load.stage_feed(tables.feed_landing(spark, base_dir), _warehouse(spark, root))
 
 
-def load_database(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_database(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Load stores, products and daily_operations, stage the feed, and count what was stored."""
-    return load.load_database(source(spark, base_dir), tables.feed_landing(spark, base_dir), Warehouse.default(spark))
+    return load.load_database(source(spark, base_dir), tables.feed_landing(spark, base_dir), _warehouse(spark, root))
 
 
-def _persist(spark: SparkSession, base_dir: str) -> tuple[Warehouse, DataFrame]:
-    """Stage and route into a warehouse of this call's own, so concurrent callers never mix versions."""
-    warehouse = Warehouse(work_dir(spark, "routed_outputs"))
+def persist_classified_outputs(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stage, classify and route the feed; return the stored classified table."""
+    warehouse = _warehouse(spark, root)
     staged = load.stage_feed(tables.feed_landing(spark, base_dir), warehouse)
     stores, products = dimensions(spark, base_dir)
-    return warehouse, route.persist_classified_outputs(staged, stores, products, warehouse)
+    return route.persist_classified_outputs(staged, stores, products, warehouse)
 
 
-def persist_classified_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage, classify and route the feed; return the stored classified table."""
-    return _persist(spark, base_dir)[1]
+def _stored_outputs(spark: SparkSession, base_dir: str, root: str | None) -> Warehouse:
+    """The warehouse at ``root`` as it stands; without one, the feed is routed into a new one first."""
+    if root:
+        return _warehouse(spark, root)
+    root = work_dir(spark, "routed_outputs")
+    persist_classified_outputs(spark, base_dir, root)
+    return Warehouse(root)
 
 
-def persisted_output_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage and route the feed, then reconcile the stored tables with what was received."""
-    warehouse, _ = _persist(spark, base_dir)
-    return route.persisted_output_audit(spark, warehouse)
+def persisted_output_audit(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Reconcile the stored tables with what was received."""
+    return route.persisted_output_audit(spark, _stored_outputs(spark, base_dir, root))
 
 
-def exceptions_by_disposition(spark: SparkSession, base_dir: str) -> DataFrame:
+def persisted_classified_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stored rows per status, read back from the classified table."""
+    warehouse = _stored_outputs(spark, base_dir, root)
+    return route.persisted_classified_counts(warehouse.read(spark, "classified_customer_feed", CLASSIFIED_SCHEMA))
+
+
+def exceptions_by_disposition(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Stored exception rows per status, read back from the exceptions table."""
-    warehouse, _ = _persist(spark, base_dir)
+    warehouse = _stored_outputs(spark, base_dir, root)
     return route.exceptions_by_disposition(warehouse.read(spark, "customer_feed_exceptions", CLASSIFIED_SCHEMA))
 
 
-def persisted_accepted_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def persisted_accepted_count(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Rows of the accepted table as stored."""
-    warehouse, _ = _persist(spark, base_dir)
+    warehouse = _stored_outputs(spark, base_dir, root)
     return route.persisted_accepted_count(warehouse.read(spark, "accepted_customer_feed", CLASSIFIED_SCHEMA))
 
 
-def persisted_exception_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def persisted_exception_count(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Rows of the exceptions table as stored."""
-    warehouse, _ = _persist(spark, base_dir)
+    warehouse = _stored_outputs(spark, base_dir, root)
     return route.persisted_exception_count(warehouse.read(spark, "customer_feed_exceptions", CLASSIFIED_SCHEMA))
 
 
-def validation_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One complete validation run under a new run id, returning its audit row."""
-    runs_root = f"{shared_dir(spark)}/feedgate/validation_runs"
+def withdraw_resent_files(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Route the feed, then take resent files out and judge the other rows without them."""
+    warehouse = _warehouse(spark, root or work_dir(spark, "corrections"))
+    return corrections.withdraw_resent_files(tables.feed_landing(spark, base_dir), *dimensions(spark, base_dir), warehouse)
+
+
+def resolve_duplicate_keys(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Withdraw resent files, then keep the latest version of each record."""
+    root = root or work_dir(spark, "corrections")
+    withdraw_resent_files(spark, base_dir, root)
+    return corrections.resolve_duplicate_keys(spark, _warehouse(spark, root))
+
+
+def validation_run(spark: SparkSession, base_dir: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
+    """One complete validation run, returning its audit row; a run that stopped goes on under its id."""
     return run.validation_run(
-        tables.feed_landing(spark, base_dir), source(spark, base_dir), f"run-{new_version_id()}", runs_root
+        tables.feed_landing(spark, base_dir),
+        source(spark, base_dir),
+        run_id or f"run-{new_version_id()}",
+        root or f"{shared_dir(spark)}/feedgate/validation_runs",
     )
 
 
-def incremental_stage_files(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
-    """Stage the landed files over several runs, a slice of files per run."""
+def incremental_stage_files(spark: SparkSession, base_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
+    """Stage the landed files over several runs, a slice of files per run; ``root`` may hold earlier ones."""
     landing = tables.feed_landing(spark, base_dir)
     files = landing.select("feed_file").distinct().count()
     per_run = max(1, -(-files // runs))
-    return incremental.incremental_stage_files(landing, work_dir(spark, "incremental_staging"), per_run)
+    return incremental.incremental_stage_files(landing, root or work_dir(spark, "incremental_staging"), per_run)
 
 
 def make_defective_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,35 +501,38 @@ def source_to_target_validation(spark: SparkSession, base_dir: str) -> DataFrame
 # Streaming -------------------------------------------------------------------------------
 
 
-def _stream_in_runs(spark: SparkSession, base_dir: str, start_stream, runs: int = 4) -> str:
+def _stream_in_runs(spark: SparkSession, base_dir: str, start_stream, root: str | None, runs: int = 4) -> str:
     """Stage the landed files in ``runs`` slices; after each slice, process what arrived.
 
-    Returns the output folder of the stream.
+    With a ``root`` that an earlier call used, the stream goes on where that one
+    ended. Returns the output folder of the stream.
     """
     landing = tables.feed_landing(spark, base_dir)
     stores, products = dimensions(spark, base_dir)
-    root = work_dir(spark, "streaming")
+    root = root or work_dir(spark, "streaming")
     files = landing.select("feed_file").distinct().count()
     per_run = max(1, -(-files // runs))
-    while incremental.stage_new_files(landing, f"{root}/staged", per_run) > 0:
+    staged = 1 if incremental.increments(spark, f"{root}/staged") else incremental.stage_new_files(landing, f"{root}/staged", per_run)
+    while staged > 0:
         query = start_stream(spark, f"{root}/staged/data/*", stores, products, f"{root}/out", f"{root}/checkpoint")
         query.awaitTermination()
+        staged = incremental.stage_new_files(landing, f"{root}/staged", per_run)
     return f"{root}/out"
 
 
-def stream_classify_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_classify_feed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Classify the feed as it is staged, file slice by file slice; return the current classification."""
-    out = _stream_in_runs(spark, base_dir, classify_stream.start_classification)
+    out = _stream_in_runs(spark, base_dir, classify_stream.start_classification, root)
     return classify_stream.current_classification(spark, out)
 
 
-def stream_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_reconciliation(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Running received / accepted / quarantined / rejected totals of the streaming classification."""
-    out = _stream_in_runs(spark, base_dir, classify_stream.start_classification)
+    out = _stream_in_runs(spark, base_dir, classify_stream.start_classification, root)
     return classify_stream.current_totals(spark, out)
 
 
-def windowed_feed_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+def windowed_feed_volume(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Feed rows and row-level exceptions per business date, late rows beyond 7 days dropped."""
-    out = _stream_in_runs(spark, base_dir, windows.start_windowed_volume)
+    out = _stream_in_runs(spark, base_dir, windows.start_windowed_volume, root)
     return windows.current_windows(spark, out)

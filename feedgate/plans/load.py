@@ -27,8 +27,8 @@ def stage_feed(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Stage the landed feed as customer_feed_raw (a new version) and read it back."""
     if landing.limit(1).count() == 0:
         raise ValueError("no feed is present: the landing table has no rows")
-    warehouse.publish(staged_feed(landing), "customer_feed_raw")
-    return warehouse.read(landing.sparkSession, "customer_feed_raw", STAGED_FEED_SCHEMA)
+    path = warehouse.publish(staged_feed(landing), "customer_feed_raw")
+    return landing.sparkSession.read.schema(STAGED_FEED_SCHEMA).parquet(path)
 
 
 def _by_name(df: DataFrame, schema) -> DataFrame:
@@ -41,7 +41,7 @@ def load_database(source: DataFrame, landing: DataFrame, warehouse: Warehouse) -
 
     The target is checked against its constraints first; on any violation the
     job raises and no target table changes. The three target tables are
-    written as new versions and committed only once all three are written.
+    written as new versions and change together, in one commit.
     Returns (table_name, row_count) of the four tables as read back.
     """
     spark = source.sparkSession
@@ -57,8 +57,7 @@ def load_database(source: DataFrame, landing: DataFrame, warehouse: Warehouse) -
         raise ConstraintViolation(f"load refused, constraints violated: {violations}")
     frames = {"stores": stores, "products": products, "daily_operations": fact}
     written = {name: warehouse.write_version(_by_name(frames[name], schema), name) for name, schema in TARGET_TABLES}
-    for name, path in written.items():
-        warehouse.commit(spark, name, path)
+    warehouse.commit(spark, written)
     staged = stage_feed(landing, warehouse)
     tables = {name: warehouse.read(spark, name, schema) for name, schema in TARGET_TABLES}
     tables["customer_feed_raw"] = staged

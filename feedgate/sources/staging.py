@@ -7,12 +7,13 @@ NULL. Each row gets ``source_row_id``, its 1-based position in arrival order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.schema import ARRIVAL_ORDER, FEED_COLUMNS, STAGED_FEED_SCHEMA
+from feedgate.schema import ARRIVAL_ORDER, FEED_COLUMNS
 from feedgate.session import work_dir
-from feedgate.sources import store
 
 # Field texts read as missing, matched exactly (case-sensitive, untrimmed):
 # the default missing-value markers of common CSV readers.
@@ -99,20 +100,11 @@ def number_rows(df: DataFrame, order_cols, id_col: str = "source_row_id", start:
     return numbered.select(row_id.cast("long").alias(id_col), *df.columns)
 
 
-def staged_feed(landing: DataFrame, start: int = 0) -> DataFrame:
-    """The staged feed with ``source_row_id`` in arrival order, not yet stored."""
-    fields = stage_fields(landing)
-    numbered = number_rows(fields, ARRIVAL_ORDER, "source_row_id", start)
-    return numbered.select(*[f.name for f in STAGED_FEED_SCHEMA.fields])
-
+def staged_feed(landing: DataFrame, start: int = 0, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """The staged feed with ``source_row_id`` in arrival order, not yet stored.
 
-def stage_feed(landing: DataFrame, table_root: str) -> DataFrame:
-    """Stage the landed feed into the table at ``table_root`` and read it back.
-
-    Fails when the landing table has no rows. Each call publishes a new version
-    of customer_feed_raw, which replaces the earlier one for every reader.
+    Reports that need some of the fields name them, and only those are sorted.
     """
-    if landing.limit(1).count() == 0:
-        raise ValueError("no feed is present: the landing table has no rows")
-    store.publish(staged_feed(landing), table_root)
-    return store.read_latest(landing.sparkSession, table_root, STAGED_FEED_SCHEMA)
+    fields = stage_fields(landing).select(*ARRIVAL_ORDER, *columns)
+    numbered = number_rows(fields, ARRIVAL_ORDER, "source_row_id", start)
+    return numbered.select("source_row_id", "feed_file", "line_no", *columns)

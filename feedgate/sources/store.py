@@ -1,15 +1,17 @@
-"""Published tables: write a new version, then record it in a commit log.
-
-A table lives in a folder with one subfolder per written version and a
-``_commits`` log. Readers take the newest committed version, so a write that
-fails part way is never seen, an earlier version is replaced for every reader
-at the moment the commit record lands, and nothing that an earlier run wrote
-has to be deleted. Stale versions can be removed by retention tooling.
+"""Published tables: write new versions, then record them in one commit log.
+
+A warehouse folder holds one subfolder per table, with one folder per written
+version, and a ``_commits`` log for all tables. A commit names the new version of
+one or more tables in a single log file, so tables that belong together change
+together for every reader. A write that fails part way is never seen, and nothing
+that an earlier run wrote has to be deleted. Stale versions can be removed by
+retention tooling.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +21,16 @@ from feedgate.session import new_version_id
 
 COMMIT_SCHEMA = T.StructType(
     [
-        T.StructField("version", T.StringType()),
+        T.StructField("table_name", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_ns", T.LongType()),
-        T.StructField("tag", T.StringType()),
     ]
 )
 
 
-def _commits_path(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/_commits"
-
-
-def write_version(df: DataFrame, table_root: str, partition_by=None) -> str:
-    """Write ``df`` as a new, not yet visible version; returns its folder."""
-    path = f"{table_root.rstrip('/')}/versions/{new_version_id()}"
+def write_version(df: DataFrame, root: str, table: str, partition_by=None) -> str:
+    """Write ``df`` as a new, not yet visible version of ``table``; returns its folder."""
+    path = f"{root}/{table}/versions/{new_version_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,46 +38,25 @@ def write_version(df: DataFrame, table_root: str, partition_by=None) -> str:
     return path
 
 
-def commit(spark: SparkSession, table_root: str, path: str, tag: str | None = None) -> None:
-    """Make the version at ``path`` the current one."""
-    record = [(path.rsplit("/", 1)[-1], path, time.time_ns(), tag)]
-    spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        _commits_path(table_root)
-    )
+def commit(spark: SparkSession, root: str, paths: Mapping[str, str]) -> None:
+    """Make the given versions (table name to folder) current, all at once."""
+    now = time.time_ns()
+    records = [(table, path, now) for table, path in paths.items()]
+    spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
 
 
-def publish(df: DataFrame, table_root: str, partition_by=None, tag: str | None = None) -> str:
-    """Write a new version and commit it; returns the version folder."""
-    path = write_version(df, table_root, partition_by)
-    commit(df.sparkSession, table_root, path, tag)
-    return path
-
-
-def commits(spark: SparkSession, table_root: str) -> DataFrame:
-    """The commit log of a table (empty when nothing was committed)."""
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """The commit log of a warehouse folder (empty when nothing was committed)."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).json(_commits_path(table_root))
-    except Exception as err:  # a table never committed has no log folder
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
+    except Exception as err:  # a folder without commits has no log
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], COMMIT_SCHEMA)
         raise
 
 
-def latest_path(spark: SparkSession, table_root: str, tag: str | None = None) -> str | None:
-    log = commits(spark, table_root)
-    if tag is not None:
-        log = log.where(F.col("tag") == tag)
-    row = log.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).select("path").first()
+def latest_path(spark: SparkSession, root: str, table: str) -> str | None:
+    """Folder of the current version of ``table``, or None if it was never committed."""
+    log = commits(spark, root).where(F.col("table_name") == table)
+    row = log.orderBy(F.col("committed_ns").desc(), F.col("path").desc()).select("path").first()
     return None if row is None else row["path"]
-
-
-def read_latest(spark: SparkSession, table_root: str, schema: T.StructType, tag: str | None = None) -> DataFrame:
-    """The current version of a table, read with an explicit schema.
-
-    An explicit schema matters: a version written from no rows has no data file
-    to infer a schema from.
-    """
-    path = latest_path(spark, table_root, tag)
-    if path is None:
-        raise FileNotFoundError(f"no committed version of {table_root}")
-    return spark.read.schema(schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators import delivery, profile
@@ -100,3 +101,13 @@ def test_resent_files_match_brute_force(spark):
     )
     got = {tuple(r) for r in delivery.resent_files(df).collect()}
     assert got == _brute_resends(tuples)
+
+
+def test_quartiles_over_many_tasks_match_the_built_in(spark):
+    df = spark.range(4001).select(
+        F.when(F.col("id") % 7 > 0, F.col("id") * 31 % 1009).alias("price"), F.lit(5).alias("discount"), F.lit(None).cast("int").alias("units_sold")
+    )
+    columns = ["price", "discount", "units_sold"]
+    got = {r["column_name"]: r["_q"] for r in profile.exact_quartiles(df, columns).collect()}
+    want = df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(c) for c in columns]).first()
+    assert got["price"] == pytest.approx(want["price"]) and got["discount"] == want["discount"] and got["units_sold"] is None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedgate.plans import load
 from feedgate.plans.warehouse import Warehouse
@@ -81,7 +82,7 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
     # Made-up awkward text: commas, quotes, line breaks and blanks.
     awkward = ['a,b', 'say "hi"', 'two\nlines', ' padded ', '']
     rows = [tuple([v] + ["x"] * (len(FEED_COLUMNS) - 1)) for v in awkward] + [tuple([None] + ["x"] * 14)]
-    df = spark.createDataFrame(rows, csv.FEED_CSV_SCHEMA)
+    df = spark.createDataFrame(rows, T.StructType([T.StructField(c, T.StringType()) for c in FEED_COLUMNS]))
     csv.write_csv(df.coalesce(1), f"{scratch_dir}/out")
     back = [r["date"] for r in csv.read_feed_csv(spark, f"{scratch_dir}/out").collect()]
     # An empty field and a NULL both come back missing, as staging reads '' anyway.

@@ -9,7 +9,6 @@ from feedgate.operators.model import ConstraintViolation
 from feedgate.plans import load, route
 from feedgate.plans.warehouse import Warehouse
 from feedgate.schema import CLASSIFIED_SCHEMA
-from feedgate.sources import store
 from tests.conftest import landing_frame, source_frame
 
 SOURCE = [("2024-01-01", "S1", "P1"), ("2024-01-01", "S1", "P2"), ("2024-01-02", "S1", "P1")]
@@ -53,11 +52,11 @@ def test_failed_write_keeps_earlier_outputs(spark, scratch_dir):
     stores, products = _dims(spark)
     good = landing_frame(spark, [("f_1.csv", 2, "2024-01-01", "S1", "P1", "1")])
     route.persist_classified_outputs(load.stage_feed(good, wh), stores, products, wh)
-    before = store.latest_path(spark, wh.table_root("accepted_customer_feed"))
+    before = wh.latest_path(spark, "accepted_customer_feed")
     broken = load.stage_feed(good, wh).withColumn("date", F.raise_error(F.lit("disk full")).cast("string"))
     with pytest.raises(Exception):
         route.persist_classified_outputs(broken, stores, products, wh)
-    assert store.latest_path(spark, wh.table_root("accepted_customer_feed")) == before
+    assert wh.latest_path(spark, "accepted_customer_feed") == before
     assert wh.read(spark, "classified_customer_feed", CLASSIFIED_SCHEMA).count() == 1
 
 
@@ -67,6 +66,6 @@ def test_load_refuses_a_target_that_breaks_constraints(spark, scratch_dir):
     landing = landing_frame(spark, [("f_1.csv", 2, "2024-01-01", "S1", "P1", "1")])
     with pytest.raises(ConstraintViolation):
         load.load_database(duplicated, landing, wh)
-    assert store.latest_path(spark, wh.table_root("daily_operations")) is None
+    assert wh.latest_path(spark, "daily_operations") is None
     counts = dict(load.load_database(source_frame(spark, SOURCE), landing, wh).collect())
     assert counts == {"stores": 1, "products": 2, "daily_operations": 3, "customer_feed_raw": 1}
