@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import business_key
-from feedgate.operators.lookup import reference_values
+from feedgate.operators.frames import side_by_side, stack_rows
+from feedgate.operators.lookup import stored
 from feedgate.schema import DAILY_OPERATIONS_SCHEMA, KEY_COLUMNS
 
 # Fact columns declared NOT NULL by the target model.
@@ -44,24 +44,13 @@ def fact_daily_operations(source: DataFrame, date_format: str = "yyyy-MM-dd") ->
     return source.select(*cols)
 
 
-def _rows_in_bad_key_groups(df: DataFrame, key_cols) -> DataFrame:
-    """One-row frame: rows with a NULL key part or sharing their key with another row."""
-    any_null = F.lit(False)
-    for c in key_cols:
-        any_null = any_null | F.col(c).isNull()
-    groups = df.groupBy(business_key(*key_cols).alias("_k")).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null")
-    )
-    return groups.agg(
-        F.coalesce(F.sum(F.when((F.col("_n") > 1) | (F.col("_null") == 1), F.col("_n"))), F.lit(0)).cast("long").alias("v")
-    )
+def _key_sizes(dim: DataFrame, column: str) -> DataFrame:
+    """Each id of a dimension with its number of rows, stored: it is both checked and looked up."""
+    return stored(dim.groupBy(column).agg(F.count(F.lit(1)).alias("rows")), "dimension_keys")
 
 
-def _orphans(fact: DataFrame, column: str, dim: DataFrame) -> DataFrame:
-    """One-row frame: fact rows whose non-NULL ``column`` equals no dimension id."""
-    values = reference_values(dim, column, "_ref")
-    missing = fact.select(column).where(F.col(column).isNotNull()).join(values, F.col(column) == F.col("_ref"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("v"))
+def _total(value, name: str):
+    return F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name)
 
 
 def constraint_violations(fact: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,24 +59,32 @@ def constraint_violations(fact: DataFrame, stores: DataFrame, products: DataFram
     not_null_<column> for the seven required fact columns; pk_stores,
     pk_products and pk_daily_operations count rows with a NULL key or a key
     shared with another row (every member counted); fk_store and fk_product
-    count fact rows whose non-NULL id is missing from the dimension.
+    count fact rows whose non-NULL id is missing from the dimension. The fact is
+    read once and grouped by its key; all its checks use those groups.
     """
-    nulls = fact.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(f"not_null_{c}") for c in NOT_NULL_COLUMNS])
-    pairs = ", ".join(f"'not_null_{c}', `not_null_{c}`" for c in NOT_NULL_COLUMNS)
-    parts = [nulls.selectExpr(f"stack({len(NOT_NULL_COLUMNS)}, {pairs}) AS (constraint_name, violating_rows)")]
-    named = [
-        ("pk_stores", _rows_in_bad_key_groups(stores, ["store_id"])),
-        ("pk_products", _rows_in_bad_key_groups(products, ["product_id"])),
-        ("pk_daily_operations", _rows_in_bad_key_groups(fact, list(KEY_COLUMNS))),
-        ("fk_store", _orphans(fact, "store_id", stores)),
-        ("fk_product", _orphans(fact, "product_id", products)),
-    ]
-    for name, frame in named:
-        parts.append(frame.select(F.lit(name).alias("constraint_name"), F.col("v").alias("violating_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = F.col("rows")
+    measures = [c for c in NOT_NULL_COLUMNS if c not in KEY_COLUMNS]
+    groups = fact.groupBy(*KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in measures]
+    )
+    dimensions = (("store_id", _key_sizes(stores, "store_id"), "pk_stores", "fk_store"),
+                  ("product_id", _key_sizes(products, "product_id"), "pk_products", "fk_product"))
+    no_null = F.lit(True)
+    for c in KEY_COLUMNS:
+        no_null = no_null & F.col(c).isNotNull()
+    checks = [_total(F.when(F.col(c).isNull(), rows), f"not_null_{c}") for c in KEY_COLUMNS]
+    checks += [_total(F.col(f"null_{c}"), f"not_null_{c}") for c in measures]
+    checks.append(_total(F.when((rows > 1) | ~no_null, rows), "pk_daily_operations"))
+    key_checks = []
+    for column, sizes, primary, foreign in dimensions:
+        known = sizes.select(F.col(column).alias(f"known_{column}"))
+        groups = groups.join(known, F.col(column) == F.col(f"known_{column}"), "left")
+        checks.append(_total(F.when(F.col(column).isNotNull() & F.col(f"known_{column}").isNull(), rows), foreign))
+        key_checks.append(sizes.agg(_total(F.when((rows > 1) | F.col(column).isNull(), rows), primary)))
+    names = [f"not_null_{c}" for c in NOT_NULL_COLUMNS]
+    names += ["pk_stores", "pk_products", "pk_daily_operations", "fk_store", "fk_product"]
+    one_row = side_by_side(groups.agg(*checks), *key_checks)
+    return stack_rows(one_row, "constraint_name", names, [[name] for name in names], ["violating_rows"])
 
 
 class ConstraintViolation(Exception):

@@ -19,13 +19,7 @@ from feedgate.operators.frames import side_by_side
 from feedgate.operators.rules import STANDARD_RULES, Rule, apply_rules
 from feedgate.schema import FLAG_COLUMNS, KEY_COLUMNS
 
-REASON_BY_FLAG = (
-    ("missing_product_flag", "Missing Product ID"),
-    ("unknown_store_flag", "Unknown Store"),
-    ("unmapped_product_flag", "Unmapped Product"),
-    ("negative_inventory_flag", "Negative Inventory"),
-    ("duplicate_key_flag", "Duplicate Business Key"),
-)
+REASON_BY_FLAG = tuple((rule.flag_name, rule.reason_label) for rule in STANDARD_RULES)
 
 
 def _any(cols: Sequence[Column]) -> Column:
