@@ -17,6 +17,9 @@ from feedgate.llm.packing import packed_pieces
 from feedgate.llm.queries import table, tokenizer_file
 from feedgate.session import work_dir
 
+#: Documents that have this share of their word sequences in common teach a model the same.
+SIMILAR_PERCENT = 80
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be found."""
@@ -30,7 +33,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=SIMILAR_PERCENT)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
