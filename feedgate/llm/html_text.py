@@ -1,7 +1,8 @@
 """Main text of web pages, by what the pages of a host have in common.
 
 On each page, every container is scored by the running text in it, links left
-out. The best one votes for its path of tags and classes, numbers left out. The
+out. The best one is widened to those around it as long as they add mostly such
+text, and votes for its path of tags and classes, numbers left out. The
 path with most votes on a host is where its pages keep their articles: each page
 is extracted anew from there, or from its own best container where it has none.
 """
@@ -51,7 +52,10 @@ OTHER_WORDS = set(
 
 @dataclass
 class Node:
-    """An open or closed element: its path, and whether it is outside the article text."""
+    """An open or closed element: its path, and whether it is outside the article text.
+
+    ``running`` counts the characters of running text anywhere in it, ``letters`` those of all text.
+    """
 
     tag: str
     path: str
@@ -60,6 +64,8 @@ class Node:
     header: bool
     link: bool
     score: float = 0.0
+    running: int = 0
+    letters: int = 0
 
 
 @dataclass
@@ -102,7 +108,7 @@ def read_page(source: str) -> Page:
 
     while match := _MARKUP.search(source, end):
         text.append(source[end : match.start()])
-        plain += 0 if node.link else match.start() - end
+        plain += 0 if node.link else len(source[end : match.start()].strip())
         end = match.end()
         tag = (match[2] or "").lower()
         if not tag:
@@ -142,7 +148,7 @@ def read_page(source: str) -> Page:
         )
         page.nodes.append(node)
     text.append(source[end:])
-    plain += 0 if node.link else len(source) - end
+    plain += 0 if node.link else len(source[end:].strip())
     close_block()
     return page
 
@@ -152,7 +158,11 @@ def _counts(node: Node) -> bool:
 
 
 def best_container(page: Page) -> Node | None:
-    """The container with most running text: a block counts for its own, and half for each one further out."""
+    """The container of the article.
+
+    It is looked for from the one with most running text, where a block counts for
+    its own, and half for each one further out.
+    """
     best = None
     for node, _, plain in page.blocks:
         if not _counts(node) or not plain:
@@ -165,6 +175,28 @@ def best_container(page: Page) -> Node | None:
                 if best is None or node.score > best.score:
                     best = node
             node = node.parent
+    return _widened(page, best) if best else None
+
+
+def _widened(page: Page, best: Node) -> Node:
+    """The outermost container up to which each adds mostly running text, such as a title or a lead.
+
+    Containers that add none are passed over; what else they add counts against the next.
+    """
+    for node, text, plain in page.blocks:
+        running = min(plain, len(text)) if _counts(node) else 0
+        while node:
+            node.running += running
+            node.letters += len(text)
+            node = node.parent
+    around = best.parent
+    while around:
+        added = around.running - best.running
+        if around.tag in _CONTAINERS and added:
+            if 2 * added <= around.letters - best.letters:
+                break
+            best = around
+        around = around.parent
     return best
 
 

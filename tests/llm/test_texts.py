@@ -137,3 +137,20 @@ def test_pages(spark):
     got = {r.page_id: r.text for r in found.collect()}
     whole = "Title Some bold & more text with links, and an end."
     assert got == {0: whole, 1: whole, 2: whole, 3: "Brief.", 4: "", 5: "<"}
+
+
+def test_title_and_lead_in_containers_of_their_own(spark):
+    page = """<html><body>
+      <div class="top"> <a href="/">Home</a> <a href="/news">All the news</a> </div>
+      <div class="post">
+        <h1>Title</h1>
+        <div class="lead">What it is about.</div>
+        <div class="share">Share</div>
+        <div class="wrap"><div class="content"><p>A long text that goes on and on.</p><p>And then it ends.</p></div></div>
+      </div>
+      <div class="more"> <a href="/2">Another long text to read</a> by us </div>
+    </body></html>"""
+    found = extract_pages(spark.createDataFrame([(1, "http://a.org/1", page)], "page_id long, url string, html string"))
+    row = found.first()
+    assert row.text == "Title What it is about. A long text that goes on and on. And then it ends."
+    assert row.path == ">body>div.post"
