@@ -132,14 +132,20 @@ def infer_mixtures(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     return shares
 
 
+def have_letters(texts: pa.Array) -> np.ndarray:
+    """Which texts have a letter of any script; a null text has none."""
+    raw, bounds = text_bytes(texts)
+    inside = LETTERS.keep[raw]
+    some, plain = (np.diff(np.concatenate([[0], np.cumsum(x)])[bounds]) > 0 for x in (inside, inside & (raw < 0x80)))
+    for i in np.flatnonzero(some & ~plain):
+        some[i] = bool(_LETTER.search(texts[i].as_py()))
+    return some
+
+
 def predictions(texts: pa.Array, model: LanguageModel) -> list[tuple[str, float]]:
     """The language with the largest share in each text, and that share."""
     shares = infer_mixtures(texts, model)
-    sure = shares.sum(axis=1) > 0
-    raw, bounds = text_bytes(texts)
-    ascii_letters = np.concatenate([[0], np.cumsum(LETTERS.keep[raw] & (raw < 0x80))])[bounds]
-    for i in np.flatnonzero(sure & (np.diff(ascii_letters) == 0)):
-        sure[i] = bool(_LETTER.search(texts[i].as_py()))
+    sure = have_letters(texts) & (shares.sum(axis=1) > 0)
     return [
         (model.languages[row.argmax()], min(float(row.max()), 1.0)) if known else (UNKNOWN, 0.0)
         for row, known in zip(shares, sure, strict=True)
@@ -169,10 +175,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text has no language (null, or no letter); all columns stay."""
+    """``docs`` without the rows whose text has no language (null, or no letter); all columns stay.
+
+    A model that knows no languages can't name any, but texts with a letter stay all the same.
+    """
     handed = docs.sparkSession.sparkContext.broadcast(model)
 
     def identified(part: pa.RecordBatch) -> np.ndarray:
+        if not handed.value.languages:
+            return have_letters(part.column("text"))
         return np.array([name != UNKNOWN for name, _ in predictions(part.column("text"), handed.value)], bool)
 
     return filter_rows(docs, identified, SLICE_BYTES // max(1, len(model.languages) // 4))

@@ -82,6 +82,12 @@ def test_languages_by_held_out_accuracy(speech):
     assert identify_languages(speech, untaught).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(1, "some words", None), (2, "日本", None), (3, "12 !?", None), (4, "×÷", None), (5, None, None), (6, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in drop_unidentified(docs, fit_languages(docs)).collect()) == [1, 2]
+
+
 def test_licenses(spark):
     rows = [
         (1, "Code. This work is licensed under the GNU General Public License, version 3."),
