@@ -36,8 +36,8 @@ SMALL_NODE = 50
 #: Members of a leaf, and shingles of a group, that one task compares; larger ones are cut into blocks.
 LARGE_LEAF = 10_000
 LARGE_GROUP = 4_000_000
-#: Pairs whose tokens agree in this much less than the limit aren't compared in full: over five standard errors.
-MARGIN = 0.25
+#: Pairs whose tokens agree in this much less than the limit aren't compared in full: about six standard errors.
+MARGIN = 0.3
 
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -85,11 +85,21 @@ def shingle_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def trees_needed(similarity: float, recall: float = RECALL) -> int:
-    """How many trees keep a pair of this similarity together in at least one, as often as asked for."""
-    together = 1.0
+    """How many trees keep a pair of this similarity together in at least one, as often as asked for.
+
+    All trees draw on the same tokens: a pair that agrees in few of them by chance
+    is parted more often in every tree. So the trees are counted over all numbers of
+    tokens that a pair can agree in; one that agrees in none can't be found.
+    """
+    agree = np.arange(1, TOKENS + 1)
+    odds = np.array([math.comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) for k in agree.tolist()])
+    together = np.ones(TOKENS)
     for _ in range(LEVELS):
-        together = 1 - (1 - similarity * together) ** BRANCHES
-    return math.ceil(math.log(1 - recall) / math.log(1 - together))
+        together = 1 - (1 - agree / TOKENS * together) ** BRANCHES
+    trees = 1
+    while odds @ (1 - together) ** trees > 1 - recall:
+        trees += 1
+    return trees
 
 
 def _children(nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:

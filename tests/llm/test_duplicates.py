@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.components import components
 from feedgate.llm.exact import drop_exact_duplicates, exact_groups
-from feedgate.llm.near import drop_near_duplicates, near_groups
+from feedgate.llm.near import BRANCHES, LEVELS, RECALL, TOKENS, drop_near_duplicates, near_groups, trees_needed
 from feedgate.llm.substrings import repeated_passages, window_levels
 
 SCHEMA = "doc_id long, text string, kept string, component long"
@@ -82,6 +83,18 @@ def test_near_groups(docs):
     assert sorted(r.doc_id for r in stay.collect()) == sorted({c for c in component.values()})
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_trees_that_share_their_tokens_find_enough_pairs(similarity):
+    missed = 0.0
+    for agree in range(TOKENS + 1):
+        together = 1.0
+        for _ in range(LEVELS):
+            together = 1 - (1 - agree / TOKENS * together) ** BRANCHES
+        odds = math.comb(TOKENS, agree) * similarity**agree * (1 - similarity) ** (TOKENS - agree)
+        missed += odds * (1 - together) ** trees_needed(similarity)
+    assert missed <= 1 - RECALL
+
+
 @pytest.mark.parametrize("window", [13, 5, 30])
 def test_repeated_passages(docs, window):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts()}
