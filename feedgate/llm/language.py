@@ -22,8 +22,6 @@ from feedgate.llm.words import SLICE_BYTES, WordRule, filter_rows, slices, text_
 
 #: Sequences share this many counters.
 CODES = 1 << 16
-#: Languages in one document, at most.
-MAX_MIXED = 3
 ROUNDS = 4
 UNKNOWN = "und"
 
@@ -119,15 +117,19 @@ def infer_mixtures(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     everything = np.ones((len(has), len(model.languages)), np.float32)
     mixed, _ = _shares(likely, first, everything)
     ranks = np.argsort(np.argsort(-mixed, axis=1, kind="stable"), axis=1)
-    best, score = None, None
-    for languages in range(1, min(MAX_MIXED, len(model.languages)) + 1):
-        found, reached = _shares(likely, first, (ranks < languages).astype(np.float32))
-        penalised = reached - 0.5 * (languages - 1) * (np.log(sizes) + 2)
-        if best is None:
-            best, score = found, penalised
-        else:
-            better = penalised > score
-            best[better], score[better] = found[better], penalised[better]
+    best, score = np.zeros_like(mixed), np.full(len(has), -np.inf)
+    for languages in range(1, len(model.languages) + 1):
+        penalty = 0.5 * (languages - 1) * (np.log(sizes) + 2)
+        # A log-likelihood is 0 at most, so some texts can't gain from further languages.
+        open_texts = -penalty > score
+        if not open_texts.any():
+            break
+        at, own = np.flatnonzero(open_texts), likely[np.repeat(open_texts, sizes)]
+        begins = np.cumsum(sizes[at]) - sizes[at]
+        found, reached = _shares(own, begins, (ranks[at] < languages).astype(np.float32))
+        penalised = reached - penalty[at]
+        better = penalised > score[at]
+        best[at[better]], score[at[better]] = found[better], penalised[better]
     shares[has] = best
     return shares
 

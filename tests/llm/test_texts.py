@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from feedgate.llm.decontaminate import contamination, drop_contaminated
 from feedgate.llm.html_text import extract_pages
-from feedgate.llm.language import drop_unidentified, fit_languages, identify_languages
+from feedgate.llm.language import drop_unidentified, fit_languages, identify_languages, infer_mixtures
 from feedgate.llm.licenses import scan_licenses
 from feedgate.llm.urls import judge_urls
 
@@ -82,6 +83,18 @@ def test_languages_by_held_out_accuracy(speech):
     assert identify_languages(speech, untaught).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_a_text_can_mix_all_languages(spark):
+    pick = random.Random(5)
+    parts = {"aa": ["the", "ing"], "bb": ["ção", "qué"], "cc": ["что", "это"], "dd": ["zzy", "xxu"], "ee": ["λόγ", "και"]}
+
+    def text(lang, n):
+        return " ".join("".join(pick.choices(parts[lang], k=2)) for _ in range(n))
+
+    model = fit_languages(spark.createDataFrame([(text(lang, 50), lang) for lang in parts], "text string, lang string"))
+    mixed = " ".join(text(lang, 60 if lang == "aa" else 35) for lang in parts)
+    assert infer_mixtures(pa.array([mixed]), model)[0].tolist() == pytest.approx([0.3] + [0.175] * 4, abs=0.01)
+
+
 def test_unlabelled_texts_with_letters_stay(spark):
     rows = [(1, "some words", None), (2, "日本", None), (3, "12 !?", None), (4, "×÷", None), (5, None, None), (6, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
