@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.store import kept
+from feedgate.llm.store import kept, staying_rows
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 HEAD_CHARS = 256
@@ -79,6 +79,6 @@ def exact_groups(docs: DataFrame, digest_all: bool = False) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns as they are."""
-    stay = exact_groups(docs).where("kept").select(F.col("doc_id").alias("stay_id")).distinct()
-    return docs.join(stay, docs.doc_id.eqNullSafe(stay.stay_id), "left_semi")
+    """``docs`` with one row of each group of equal texts, all columns as they are."""
+    stay = exact_groups(docs, digest_all=True).where("kept").groupBy("doc_id", F.col("digest").alias("mark"))
+    return staying_rows(docs, F.sha2(without_spaces(F.col("text")), 256), stay.agg(F.count("*").alias("copies")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedgate.llm.components import components
-from feedgate.llm.store import kept
+from feedgate.llm.store import kept, staying_rows
 from feedgate.llm.words import FOLDED_WORDS, find_words, hash_words, mix, slices, window_hashes
 
 SHINGLE = 5
@@ -39,6 +39,7 @@ LARGE_GROUP = 4_000_000
 #: Pairs whose tokens agree in this much less than the limit aren't compared in full: about six standard errors.
 MARGIN = 0.3
 
+_SET = ["n_shingles", "set_one", "set_two"]
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -62,7 +63,7 @@ def document_shingles(part: pa.RecordBatch, shingle: int) -> Iterator[np.ndarray
 
 
 def shingle_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id``, set size, a 128-bit hash of the set and its minwise tokens."""
+    """``doc_id``, a hash of the text, set size, a 128-bit hash of the set and its minwise tokens."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,12 +77,13 @@ def shingle_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
                     rows.append((len(own), own.sum().astype(np.int64), more.sum().astype(np.int64), tokens.tobytes()))
                 size, one, two, tokens = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(size, pa.int64()), pa.array(one), pa.array(two), pa.array(tokens)],
-                    ["doc_id", "n_shingles", "set_one", "set_two", "tokens"],
+                    [part.column("doc_id"), part.column("mark"), pa.array(size, pa.int64())]
+                    + [pa.array(one), pa.array(two), pa.array(tokens)],
+                    ["doc_id", "mark", "n_shingles", "set_one", "set_two", "tokens"],
                 )
 
-    columns = "doc_id long, n_shingles long, set_one long, set_two long, tokens binary"
-    return docs.select("doc_id", "text").mapInArrow(sets, columns)
+    columns = "doc_id long, mark long, n_shingles long, set_one long, set_two long, tokens binary"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(sets, columns)
 
 
 def trees_needed(similarity: float, recall: float = RECALL) -> int:
@@ -290,12 +292,16 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     is only linked with rows of the same set; rows that repeat an id are one
     document.
     """
+    return _grouped_rows(docs, percent, shingle).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped_rows(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """The result of near_groups, with the hashes of each row's text and set."""
     least = percent / 100 - MARGIN
     rows = kept(shingle_sets(docs, shingle))
-    key = ["n_shingles", "set_one", "set_two"]
     classes = kept(
         rows.where("n_shingles > 0")
-        .groupBy(key)
+        .groupBy(_SET)
         .agg(F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
     )
     sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "tokens")
@@ -308,17 +314,21 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     found = components(linked(full, percent))
 
     grouped = classes.join(found, classes.first_id == found.node, "left").select(
-        *key, F.coalesce("component", "first_id").alias("component_id")
+        *_SET, F.coalesce("component", "first_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
     return (
         rows.drop("tokens")
-        .join(grouped, key, "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        .join(grouped, _SET, "left")
+        .select("doc_id", "mark", *_SET, component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns as they are."""
-    stay = near_groups(docs, percent, shingle).where("kept").select(F.col("doc_id").alias("stay_id")).distinct()
-    return docs.join(stay, docs.doc_id.eqNullSafe(stay.stay_id), "left_semi")
+    """``docs`` with one document of each group of near duplicates, all columns as they are.
+
+    Of rows that share id and set, one stays.
+    """
+    texts = _grouped_rows(docs, percent, shingle).where("kept").groupBy("doc_id", *_SET, "mark").agg(F.count("*").alias("copies"))
+    stay = texts.groupBy("doc_id", *_SET).agg(F.min(F.struct("mark", "copies")).alias("one")).select("doc_id", "one.*")
+    return staying_rows(docs, F.xxhash64("text"), stay)

@@ -1,8 +1,9 @@
-"""Cutting lineage: results that later steps read more than once."""
+"""Results that later steps read more than once, and the rows that a decision leaves."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedgate.session import shared_dir
 
@@ -11,3 +12,21 @@ def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved in the cluster's shared checkpoint folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def staying_rows(docs: DataFrame, mark: Column, stay: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each of ``stay``, all columns as they are.
+
+    ``stay`` has the ``doc_id`` and ``mark`` of rows, and how many (``copies``) of
+    ``docs`` have both; ``mark`` is the expression for it. Null ids equal each
+    other. Of several copies the one with the longest text stays.
+    """
+    stay = kept(stay.select(F.col("doc_id").alias("stay_id"), F.col("mark").alias("stay_mark"), "copies"))
+    marked = docs.withColumn("own_mark", mark)
+    same = marked["doc_id"].eqNullSafe(stay["stay_id"]) & (marked["own_mark"] == stay["stay_mark"])
+    if stay.where("copies > 1").isEmpty():
+        return marked.join(stay, same, "left_semi").drop("own_mark")
+    once = marked.join(stay.where("copies = 1"), same, "left_semi").drop("own_mark")
+    several = marked.join(stay.where("copies > 1"), same, "left_semi").groupBy("doc_id", "own_mark")
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
+    return once.union(several.agg(longest.alias("row")).select("row.*"))

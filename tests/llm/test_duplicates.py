@@ -131,3 +131,14 @@ def test_empty_tables_and_missing_ids(spark, docs):
     assert exact_groups(odd).count() == near_groups(odd).count() == repeated_passages(odd).count() == 4
     assert exact_groups(odd).where(F.col("doc_id").isNull()).first().keep_id == 1
     assert near_groups(odd).where(F.col("doc_id").isNull()).first().component_id == 1
+
+
+def test_repeated_rows_and_rows_without_id_are_dropped(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "a  b c"), (None, "a b c"), (None, "d e"), (None, "d e"), (None, "f"), (2, "f"), (2, "g")]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, kept int")
+    exact = drop_exact_duplicates(docs)
+    assert exact.columns == docs.columns
+    want = [(1, "a  b c"), (2, "f"), (2, "g"), (None, "d e")]
+    assert sorted(((r.doc_id, r.text) for r in exact.collect()), key=str) == want
+    near = [(r.doc_id, " ".join(r.text.split())) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(near, key=str) == [(1, "a b c"), *want[1:]]
