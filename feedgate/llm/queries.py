@@ -14,9 +14,11 @@ from feedgate.llm.language import fit_languages, identify_languages
 from feedgate.llm.licenses import scan_licenses
 from feedgate.llm.near import near_groups
 from feedgate.llm.packing import packed_pieces
+from feedgate.llm.ranking import rank_documents
 from feedgate.llm.substrings import repeated_passages
 from feedgate.llm.token_files import read_token_files, write_token_files
 from feedgate.llm.urls import judge_urls
+from feedgate.llm.vectors import nearest_vectors
 from feedgate.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -115,3 +117,13 @@ def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of equal texts of each document, and which one of them stays."""
     return exact_groups(table(spark, sf_dir, "documents"), digest_all=True).withColumnRenamed("digest", "text_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    return nearest_vectors(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def rank_documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their words."""
+    return rank_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
