@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -129,25 +130,6 @@ def _split(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "nodes", "tokens").mapInArrow(split, "node long, doc_id long")
 
 
-def leaf_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
-    """(``node``, ``doc_id``) of all leaves with at least two members, and the sets in them.
-
-    A node with more than SMALL_NODE members is split again, up to LEVELS times.
-    """
-    roots = F.array(*(F.lit(t) for t in range(1, trees + 1))).cast("array<long>")
-    frontier, leaves = sets.withColumn("nodes", roots), None
-    for level in range(1, LEVELS + 1):
-        members = _split(frontier)
-        members = kept(members.join(members.groupBy("node").count().where("count > 1"), "node"))
-        if level == 1:
-            sets = kept(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        leaf = members.where(F.col("count") <= SMALL_NODE) if level < LEVELS else members
-        leaves = leaf if leaves is None else leaves.union(leaf)
-        large = members.where(F.col("count") > SMALL_NODE).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        frontier = sets.join(large, "doc_id")
-    return kept(leaves.select("node", "doc_id")), sets
-
-
 @F.pandas_udf(T.DoubleType())
 def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     """The share of equal tokens."""
@@ -155,10 +137,11 @@ def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((a == b).mean(axis=1))
 
 
-def leader_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Each leaf's members paired with its smallest, as far as their tokens agree enough."""
-    leaders = leaves.groupBy("node").agg(F.min("doc_id").alias("a"))
-    pairs = leaves.join(leaders, "node").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+def leader_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Each node's first member paired with those of other groups, as far as their tokens agree enough."""
+    leaders = members.groupBy("node").agg(F.min(F.struct("group", "doc_id")).alias("leader"))
+    others = members.join(leaders, "node").where("group > leader.group")
+    pairs = others.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("left_tokens"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("right_tokens"))
     return pairs.join(left, "a").join(right, "b").where(_agreement("left_tokens", "right_tokens") >= least).select("a", "b")
@@ -210,28 +193,55 @@ def _in_blocks(members: DataFrame, key: str, weight: Column, limit: int) -> Data
     )
 
 
-def leaf_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs that tie together all members of leaves whose tokens agree enough.
-
-    Each member is compared with the smallest of its leaf first. Leaves that
-    aren't one group after that are compared exhaustively.
-    """
-    pairs = kept(leader_pairs(leaves, sets, least))
-    # Members paired with the same leader are tied together through it.
-    found = pairs.groupBy(F.col("b").alias("linked_id")).agg(F.min("a").alias("leader"))
-    members = leaves.join(found, leaves.doc_id == found.linked_id, "left").select(
-        "node", "doc_id", F.coalesce("leader", "doc_id").alias("group")
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their ``group`` so far, of those nodes that hold more than one."""
+    known = groups.select(F.col("node").alias("known_id"), "component")
+    members = members.join(known, members.doc_id == known.known_id, "left").select(
+        "node", "doc_id", "count", F.coalesce("component", "doc_id").alias("group")
     )
-    mixed = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    members = members.join(mixed, "node", "left_semi")
+    several = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return members.join(several, "node", "left_semi")
+
+
+def leaf_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs that tie together all members of ``leaves`` whose tokens agree enough, by comparing them exhaustively."""
 
     def compare(rows: pa.Table) -> pa.Table:
         tokens = np.frombuffer(b"".join(rows.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
         ids, groups = np.asarray(rows.column("doc_id")), np.asarray(rows.column("group"))
         return _ties(ids, groups, lambda one: (tokens == tokens[one]).mean(axis=1) >= least)
 
-    tasks = _in_blocks(members, "node", F.lit(1), LARGE_LEAF).join(sets.select("doc_id", "tokens"), "doc_id")
-    return pairs.union(tasks.groupBy("node", "i", "j").applyInArrow(compare, "a long, b long"))
+    tasks = _in_blocks(leaves, "node", F.lit(1), LARGE_LEAF).join(sets.select("doc_id", "tokens"), "doc_id")
+    return tasks.groupBy("node", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def token_groups(sets: DataFrame, trees: int, least: float) -> DataFrame:
+    """``component`` of each set (``node``) that others may be linked with, by their tokens.
+
+    On each level, the members of a node are compared with its first one, which ties
+    most near copies together. A node whose members are all in one group has nothing left to
+    find. Of the others, those with more than SMALL_NODE members are split again, up
+    to LEVELS times, and the rest are compared exhaustively.
+    """
+    roots = F.array(*(F.lit(t) for t in range(1, trees + 1))).cast("array<long>")
+    frontier, leaves = sets.withColumn("nodes", roots), []
+    groups = sets.sparkSession.createDataFrame([], "node long, component long")
+    for level in range(1, LEVELS + 1):
+        members = _split(frontier)
+        members = kept(members.join(members.groupBy("node").count().where("count > 1"), "node"))
+        if level == 1:
+            sets = kept(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+        pairs = leader_pairs(_mixed(members, groups), sets, least)
+        groups = kept(components(pairs.union(groups)))
+        members = kept(_mixed(members, groups))
+        small = F.lit(level == LEVELS) | (F.col("count") <= SMALL_NODE)
+        leaves.append(members.where(small).drop("group"))
+        large = members.where(~small).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        if large.isEmpty():
+            break
+        frontier = sets.join(large, "doc_id")
+    leaves = _mixed(reduce(DataFrame.union, leaves), groups)
+    return components(leaf_pairs(leaves, sets, least).union(groups))
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -305,10 +315,9 @@ def _grouped_rows(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
     )
     sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "tokens")
-    leaves, sets = leaf_nodes(sets, trees_needed(percent / 100))
 
     # Tokens tell which documents may be linked at all; only their texts are read again.
-    guess = kept(components(leaf_pairs(leaves, sets, least)))
+    guess = kept(token_groups(sets, trees_needed(percent / 100), least))
     full = full_sets(docs, guess.select(F.col("node").alias("doc_id")), shingle)
     full = full.join(guess, full.doc_id == guess.node).select("component", "doc_id", "shingles")
     found = components(linked(full, percent))

@@ -22,11 +22,11 @@ def staying_rows(docs: DataFrame, mark: Column, stay: DataFrame) -> DataFrame:
     other. Of several copies the one with the longest text stays.
     """
     stay = kept(stay.select(F.col("doc_id").alias("stay_id"), F.col("mark").alias("stay_mark"), "copies"))
-    marked = docs.withColumn("own_mark", mark)
-    same = marked["doc_id"].eqNullSafe(stay["stay_id"]) & (marked["own_mark"] == stay["stay_mark"])
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), mark.alias("own_mark"))
+    same = rows["own_id"].eqNullSafe(stay["stay_id"]) & (rows["own_mark"] == stay["stay_mark"])
     if stay.where("copies > 1").isEmpty():
-        return marked.join(stay, same, "left_semi").drop("own_mark")
-    once = marked.join(stay.where("copies = 1"), same, "left_semi").drop("own_mark")
-    several = marked.join(stay.where("copies > 1"), same, "left_semi").groupBy("doc_id", "own_mark")
-    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
+        return rows.join(stay, same, "left_semi").select("row.*")
+    once = rows.join(stay.where("copies = 1"), same, "left_semi").select("row.*")
+    several = rows.join(stay.where("copies > 1"), same, "left_semi").groupBy("own_id", "own_mark")
+    longest = F.max_by("row", F.struct(F.length("row.text"), "row.text"))
     return once.union(several.agg(longest.alias("row")).select("row.*"))

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedgate.llm import near
 from feedgate.llm.components import components
 from feedgate.llm.exact import drop_exact_duplicates, exact_groups
 from feedgate.llm.near import BRANCHES, LEVELS, RECALL, TOKENS, drop_near_duplicates, near_groups, trees_needed
@@ -142,3 +143,40 @@ def test_repeated_rows_and_rows_without_id_are_dropped(spark):
     assert sorted(((r.doc_id, r.text) for r in exact.collect()), key=str) == want
     near = [(r.doc_id, " ".join(r.text.split())) for r in drop_near_duplicates(docs).collect()]
     assert sorted(near, key=str) == [(1, "a b c"), *want[1:]]
+
+
+@pytest.fixture
+def narrow_nodes(monkeypatch):
+    """Limits at which a few documents split nodes and fill blocks."""
+    for name, value in {"SMALL_NODE": 5, "LARGE_LEAF": 20, "LARGE_GROUP": 3000}.items():
+        monkeypatch.setattr(near, name, value)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_groups_over_split_nodes_and_blocks(spark, narrow_nodes, percent):
+    pick = random.Random(6)
+    bases = [[f"{b}w{k}" for k in range(100)] for b in range(2)]
+    rows = []
+    for i in range(260):
+        words = list(bases[i % 2])
+        for _ in range(pick.choice([0, 1, 2, 3, 4, 6, 30])):
+            words[pick.randrange(100)] = f"n{pick.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: shingles(t) for i, t in rows}
+    component = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if component[i] != component[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = {k: low if c == high else c for k, c in component.items()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.component_id for r in near_groups(docs, percent).collect()} == component
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["doc_id", "text", "own_mark", "own_id", "stay_id", "row", "copies", "node", "group"]
+    docs = spark.createDataFrame([(i, t, *range(7)) for i, t in [(1, "a b"), (2, "a b"), (2, "a b"), (3, "c")]], names)
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        stay = drop(docs)
+        assert stay.columns == names
+        assert sorted(map(tuple, stay.collect())) == [(1, "a b", *range(7)), (3, "c", *range(7))]
