@@ -159,7 +159,7 @@ _PLACE_ARROW = pa.list_(
 
 
 def scan_licenses(docs: DataFrame, families=FAMILIES, notices=NOTICES) -> DataFrame:
-    """``doc_id`` and ``places`` of each row: every licence phrase in ``text``.
+    """``doc_id``, ``n_words`` and ``places`` of each row: every licence phrase in ``text``.
 
     A place has the licence's ``label``, whether it names a ``family`` only, its
     first ``word`` and the ``share`` of the usual notice around it. Words are runs
@@ -178,7 +178,8 @@ def scan_licenses(docs: DataFrame, families=FAMILIES, notices=NOTICES) -> DataFr
                     place = {"label": template.label, "family": template.family, "word": start - words.first[i]}
                     places[i].append(place | {"share": share})
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(places, _PLACE_ARROW)], ["doc_id", "places"]
+                    [part.column("doc_id"), pa.array(words.counts), pa.array(places, _PLACE_ARROW)],
+                    ["doc_id", "n_words", "places"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, places {_PLACE}")
+    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, n_words long, places {_PLACE}")

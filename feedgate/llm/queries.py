@@ -62,7 +62,7 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.concat_ws(",", F.array_sort(F.array_distinct(places.label)))
 
     return found.select(
-        "doc_id", F.size(family).cast("long").alias("n_base"), F.array_min(family.word).alias("first_word"),
+        "doc_id", "n_words", F.size(family).cast("long").alias("n_base"), F.array_min(family.word).alias("first_word"),
         F.array_max(family.word).alias("last_word"), labels(family).alias("base_labels"),
         labels(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
     )
