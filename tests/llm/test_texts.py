@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
 
 from feedgate.llm.decontaminate import contamination, drop_contaminated
-from feedgate.llm.html_text import extract_pages
+from feedgate.llm.html_text import extract_pages, read_page, text_below
 from feedgate.llm.language import drop_unidentified, fit_languages, identify_languages, infer_mixtures
 from feedgate.llm.licenses import scan_licenses
 from feedgate.llm.urls import judge_urls
@@ -173,3 +174,29 @@ def test_title_and_lead_in_containers_of_their_own(spark):
     row = found.first()
     assert row.text == "Title What it is about. A long text that goes on and on. And then it ends."
     assert row.path == ">body>div.post"
+
+
+def test_article_in_another_layout_than_the_host_s_other_pages(spark):
+    usual = '<body><div class="post"><p>The text of an ordinary page.</p></div></body>'
+    story = "A story that is laid out in its own way. " * 5
+    other = f'<body><div class="post">See also our shop.</div><div class="story"><p>{story}</p></div></body>'
+    rows = [(i, "http://a.org/", usual) for i in range(3)] + [(3, "http://a.org/", other)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()}[3].endswith(story.strip())
+
+
+@pytest.mark.parametrize("name", ["ad-hoc-networks", "search-engines", "share-prices", "form-factor", "related-work"])
+def test_sections_named_by_their_subject_stay(name):
+    page = f'<article><p>It begins.</p><section class="{name}"><p>With <a href="/">a link</a> in it.</p></section></article>'
+    assert text_below(read_page(page), None) == "It begins. With a link in it."
+    links = page.replace("With ", "").replace(" in it.", "")
+    assert text_below(read_page(links), None) == "It begins."
+
+
+def test_broken_markup_takes_no_longer():
+    """Made-up pages of about a megabyte; each took hours when parsing went back or up for every tag."""
+    pages = ['<p class="a' * 90_000, "<div>" * 90_000 + "<p>a b</p>" * 50_000, "<a" * 500_000, "<b>" * 150_000 + "</i><p>c" * 70_000]
+    began = time.process_time()
+    lengths = [len(text_below(read_page(page), None)) for page in pages]
+    assert lengths == [990_000, 199_999, 1_000_000, 139_999]
+    assert time.process_time() - began < 60
