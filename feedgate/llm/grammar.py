@@ -1,8 +1,8 @@
 """Re-Pair: a grammar that stands for a long row of ids.
 
 Pairs of neighbouring ids that occur often are replaced by new symbols, again
-and again. Each round takes all frequent pairs at once, so that it is a few
-numpy steps. A symbol's expansion length is kept with its rule; with it, any
+and again, until none is frequent or no symbol is left. Each round takes all frequent pairs
+at once, so that it is a few numpy steps. A symbol's expansion length is kept with its rule; with it, any
 stretch can be found without expanding what lies before it.
 """
 
@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 3
 #: A pair is worth a rule from this many occurrences.
 LEAST_COUNT = 12
 _BUCKETS = 1 << 20
@@ -54,10 +53,7 @@ def compress_ids(ids: np.ndarray, ends: np.ndarray, base: int, limit: int = 1 <<
     """
     symbols = ids.astype(np.uint32)
     pairs, lengths = [np.empty((0, 2), np.uint32)], np.empty(0, np.int64)
-    for _ in range(ROUNDS):
-        free = limit - base - len(lengths)
-        if free <= 0 or len(symbols) < 2:
-            break
+    while (free := limit - base - len(lengths)) > 0 and len(symbols) > 1:
         codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         bucket = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
         often = np.bincount(bucket, minlength=_BUCKETS)[bucket] >= LEAST_COUNT
