@@ -193,14 +193,30 @@ def _in_blocks(members: DataFrame, key: str, weight: Column, limit: int) -> Data
     )
 
 
-def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their ``group`` so far, of those nodes that hold more than one."""
-    known = groups.select(F.col("node").alias("known_id"), "component")
-    members = members.join(known, members.doc_id == known.known_id, "left").select(
-        "node", "doc_id", "count", F.coalesce("component", "doc_id").alias("group")
+def _labels(pairs: DataFrame) -> DataFrame:
+    """A ``label`` for each member (``labelled``) of ``pairs`` but the smallest ones: one that pairs lead to.
+
+    Each takes its smallest partner's label, twice over. That isn't always the smallest of all it is tied to,
+    but members with the same label are tied together.
+    """
+    labels = pairs.groupBy(F.col("b").alias("labelled")).agg(F.min("a").alias("label"))
+    for _ in range(2):
+        onward = labels.select(F.col("labelled").alias("label"), F.col("label").alias("onward"))
+        labels = labels.join(onward, "label", "left").select("labelled", F.coalesce("onward", "label").alias("label"))
+    return kept(labels)
+
+
+def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members, with their ``group`` so far, of those nodes that hold more than one.
+
+    ``others`` counts the members of a node that aren't in its largest group.
+    """
+    members = members.join(labels, members.doc_id == labels.labelled, "left").select(
+        "node", "doc_id", F.coalesce("label", "doc_id").alias("group")
     )
-    several = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return members.join(several, "node", "left_semi")
+    groups = members.groupBy("node", "group").count().groupBy("node")
+    others = groups.agg((F.sum("count") - F.max("count")).alias("others")).where("others > 0")
+    return members.join(others, "node")
 
 
 def leaf_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -215,33 +231,33 @@ def leaf_pairs(leaves: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return tasks.groupBy("node", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def token_groups(sets: DataFrame, trees: int, least: float) -> DataFrame:
-    """``component`` of each set (``node``) that others may be linked with, by their tokens.
+def token_pairs(sets: DataFrame, trees: int, least: float) -> DataFrame:
+    """Pairs that tie together all sets that may be linked, by their tokens.
 
     On each level, the members of a node are compared with its first one, which ties
     most near copies together. A node whose members are all in one group has nothing left to
-    find. Of the others, those with more than SMALL_NODE members are split again, up
-    to LEVELS times, and the rest are compared exhaustively.
+    find. Of the rest, those with more than SMALL_NODE members outside their largest group are split
+    again, up to LEVELS times. In the others, these members are compared with all.
     """
     roots = F.array(*(F.lit(t) for t in range(1, trees + 1))).cast("array<long>")
-    frontier, leaves = sets.withColumn("nodes", roots), []
-    groups = sets.sparkSession.createDataFrame([], "node long, component long")
+    frontier, leaves, pairs, labels = sets.withColumn("nodes", roots), [], [], None
     for level in range(1, LEVELS + 1):
         members = _split(frontier)
-        members = kept(members.join(members.groupBy("node").count().where("count > 1"), "node"))
-        if level == 1:
+        members = kept(members.join(members.groupBy("node").count().where("count > 1"), "node", "left_semi"))
+        if labels is None:
             sets = kept(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        pairs = leader_pairs(_mixed(members, groups), sets, least)
-        groups = kept(components(pairs.union(groups)))
-        members = kept(_mixed(members, groups))
-        small = F.lit(level == LEVELS) | (F.col("count") <= SMALL_NODE)
-        leaves.append(members.where(small).drop("group"))
+        apart = _mixed(members, labels) if labels else members.withColumn("group", F.col("doc_id"))
+        pairs.append(kept(leader_pairs(apart, sets, least)))
+        labels = _labels(reduce(DataFrame.union, pairs))
+        members = kept(_mixed(members, labels))
+        small = F.lit(level == LEVELS) | (F.col("others") <= SMALL_NODE)
+        leaves.append(members.where(small).select("node", "doc_id"))
         large = members.where(~small).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
         if large.isEmpty():
             break
         frontier = sets.join(large, "doc_id")
-    leaves = _mixed(reduce(DataFrame.union, leaves), groups)
-    return components(leaf_pairs(leaves, sets, least).union(groups))
+    leaves = _mixed(reduce(DataFrame.union, leaves), labels)
+    return reduce(DataFrame.union, [*pairs, leaf_pairs(leaves, sets, least)])
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -317,7 +333,7 @@ def _grouped_rows(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "tokens")
 
     # Tokens tell which documents may be linked at all; only their texts are read again.
-    guess = kept(token_groups(sets, trees_needed(percent / 100), least))
+    guess = kept(components(token_pairs(sets, trees_needed(percent / 100), least)))
     full = full_sets(docs, guess.select(F.col("node").alias("doc_id")), shingle)
     full = full.join(guess, full.doc_id == guess.node).select("component", "doc_id", "shingles")
     found = components(linked(full, percent))
