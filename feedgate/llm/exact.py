@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.store import kept, staying_rows
+from feedgate.operators.lookup import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 HEAD_CHARS = 256
@@ -42,12 +43,9 @@ def exact_groups(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     lengths = outline.groupBy("length").count().where("count > 1").select("length")
     alike = outline.join(lengths, "length", "left_semi")
     heads = alike.groupBy("length", "head").count().where("count > 1").select("length", "head")
-    suspects = (
-        alike.join(heads, ["length", "head"], "left_semi")
-        .select(F.col("doc_id").alias("suspect_id"))
-        .distinct()
-        .withColumn("suspect", F.lit(True))
-    )
+    suspects = alike.join(heads, ["length", "head"], "left_semi").select(F.col("doc_id").alias("suspect_id")).distinct()
+    # Stored, so that the planner knows its size and shuffles the texts only if it has to.
+    suspects = stored(suspects, "suspects").withColumn("suspect", F.lit(True))
 
     texts = docs.select("doc_id", "text")
     full = F.sha2(bare, 256)

@@ -152,24 +152,28 @@ def _ties(ids: np.ndarray, groups: np.ndarray, similar: Callable[[int], np.ndarr
 
     ``similar`` compares one member with all. Members are compared until only
     the largest group has some left that weren't, so no pair of different groups
-    is missed, while those that are in one group already cost nothing.
+    is missed, while those that are in one group already cost nothing. Each pair
+    is a group's first member and that of all it is tied to.
     """
-    groups, ties = groups.copy(), []
+    before, groups = groups, groups.copy()
     waiting = np.ones(len(ids), bool)
     while True:
         names, sizes = np.unique(groups, return_counts=True)
         largest = names[sizes.argmax()] if sizes.max() > 1 else None
         left = np.flatnonzero(waiting & (groups != largest) if largest is not None else waiting)
         if len(names) == 1 or not len(left):
-            return pa.table({"a": [a for a, _ in ties], "b": [b for _, b in ties]}, pa.schema(_TIES))
+            break
         for one in left:
             waiting[one] = False
-            others = np.flatnonzero(similar(one) & (groups != groups[one]))
-            if len(others):
-                joined, first = np.unique(groups[others], return_index=True)
-                ties += [tuple(sorted((int(ids[one]), int(ids[other])))) for other in others[first]]
-                groups[np.isin(groups, joined)] = groups[one]
+            others = similar(one) & (groups != groups[one])
+            if others.any():
+                groups[np.isin(groups, groups[others])] = groups[one]
                 break
+    order = np.argsort(ids, kind="stable")
+    _, own = np.unique(before[order], return_index=True)
+    _, first, whole = np.unique(groups[order], return_index=True, return_inverse=True)
+    a, b = ids[order][first[whole[own]]], ids[order][own]
+    return pa.table({"a": a[a != b], "b": b[a != b]}, pa.schema(_TIES))
 
 
 _TIES = [("a", pa.int64()), ("b", pa.int64())]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.operators.lookup import stored
 from feedgate.session import shared_dir
 
 
@@ -21,7 +22,8 @@ def staying_rows(docs: DataFrame, mark: Column, stay: DataFrame) -> DataFrame:
     ``docs`` have both; ``mark`` is the expression for it. Null ids equal each
     other. Of several copies the one with the longest text stays.
     """
-    stay = kept(stay.select(F.col("doc_id").alias("stay_id"), F.col("mark").alias("stay_mark"), "copies"))
+    # Stored, so that the planner knows its size and shuffles the texts only if it has to.
+    stay = stored(stay.select(F.col("doc_id").alias("stay_id"), F.col("mark").alias("stay_mark"), "copies"), "staying")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), mark.alias("own_mark"))
     same = rows["own_id"].eqNullSafe(stay["stay_id"]) & (rows["own_mark"] == stay["stay_mark"])
     if stay.where("copies > 1").isEmpty():
