@@ -30,9 +30,9 @@ def _any(cols: Sequence[Column]) -> Column:
 
 
 def key_rollup(
-    staged: DataFrame, references: dict[str, DataFrame], rules: Sequence[Rule] = STANDARD_RULES
+    staged: DataFrame, references: dict[str, DataFrame], rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per business key: row count and, per outcome, rows settled by row-level rules.
+    """Per business key, and per value of the columns ``by``: row count and, per outcome, rows settled by row-level rules.
 
     Output columns: ``_key`` (the key as a struct), ``key_rows``,
     ``rows_<flag>`` for each row-level rule, ``rows_any`` (rows failing any
@@ -52,7 +52,7 @@ def key_rollup(
         F.count_if(_any(list(hit.values()))).alias("rows_any"),
         F.count_if(reject).alias("rows_reject"),
     ]
-    return flagged.groupBy(key).agg(*aggs)
+    return flagged.groupBy(*by, key).agg(*aggs)
 
 
 def _outcome_sums(rollup: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> dict[str, Column]:

@@ -12,10 +12,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from feedgate.operators import checks, classify, compare, delivery, inject, model, profile, reconcile
+from pyspark.sql import functions as F
+
+from feedgate.operators import (
+    checks,
+    classify,
+    compare,
+    delivery,
+    dependencies,
+    inject,
+    listings,
+    misspelt,
+    model,
+    profile,
+    reconcile,
+    segments,
+)
 from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
-from feedgate.plans import corrections, discovery, load, route, run
+from feedgate.plans import corrections, discovery, load, route, run, running
 from feedgate.plans.warehouse import Warehouse
 from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, FEED_COLUMNS, PRODUCTS_SCHEMA, STORES_SCHEMA
 from feedgate.session import new_version_id, shared_dir, work_dir
@@ -444,17 +458,40 @@ def persisted_exception_count(spark: SparkSession, base_dir: str, root: str | No
 
 def withdraw_resent_files(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Route the feed, then take resent files out and judge the other rows without them."""
-    warehouse = _warehouse(spark, root or work_dir(spark, "corrections"))
-    return corrections.withdraw_resent_files(tables.feed_landing(spark, base_dir), *dimensions(spark, base_dir), warehouse)
+    landing = tables.feed_landing(spark, base_dir)
+    return corrections.withdraw_resent_files(landing, *dimensions(spark, base_dir), _warehouse(spark, root))
 
 
 def resolve_duplicate_keys(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Withdraw resent files, then keep the latest version of each record."""
-    root = root or work_dir(spark, "corrections")
     withdraw_resent_files(spark, base_dir, root)
     return corrections.resolve_duplicate_keys(spark, _warehouse(spark, root))
 
 
+def corrected_feed_audit(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Account for every received row after both corrections; without a ``root``, they are made in a new one first."""
+    if not root:
+        root = work_dir(spark, "corrected_feed")
+        resolve_duplicate_keys(spark, base_dir, root)
+    return corrections.corrected_feed_audit(spark, _warehouse(spark, root))
+
+
+def running_reconciliation(spark: SparkSession, base_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
+    """Totals by status after each file that is added or withdrawn, brought up to date in several runs.
+
+    With a ``root`` that an earlier call used, changes that it applied aren't applied again.
+    """
+    warehouse = Warehouse(root or work_dir(spark, "running_reconciliation"))
+    staged = feed_fields(spark, base_dir)
+    if warehouse.latest_path(spark, "running_file_counts") is None:
+        running.store_file_counts(staged, classify.references(*dimensions(spark, base_dir)), warehouse)
+    changes = running.file_changes(staged)
+    last = changes.count()
+    for part in range(1, runs + 1):
+        running.apply_changes(spark, warehouse, changes.where(F.col("change_no") <= -(-last * part // runs)))
+    return running.running_totals(spark, warehouse)
+
+
 def validation_run(spark: SparkSession, base_dir: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
     """One complete validation run, returning its audit row; a run that stopped goes on under its id."""
     return run.validation_run(
@@ -498,6 +535,37 @@ def source_to_target_validation(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
+def source_grain_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The smallest sets of descriptive columns that identify a source row."""
+    return dependencies.grain_candidates(source(spark, base_dir))
+
+
+def source_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which descriptive source columns determine others, but for one row in a hundred."""
+    return dependencies.dependencies(source(spark, base_dir))
+
+
+# Where problems come from -----------------------------------------------------------------
+
+
+def exception_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Senders, stores, categories and months, and their combinations, in which exceptions pile up."""
+    cells = segments.exception_cells(flagged_rows(spark, base_dir), tables.feed_manifest(spark, base_dir))
+    return segments.exception_causes(cells)
+
+
+def feed_outside_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows dated outside the periods in which their store lists the product."""
+    staged = feed_with_ids(spark, base_dir, ("date", "store_id", "product_id"))
+    return listings.feed_outside_listing(staged, tables.product_listings(spark, base_dir))
+
+
+def misspelt_feed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known ids one or two typing errors away from each id that the target lacks."""
+    stores, products = dimensions(spark, base_dir)
+    return misspelt.misspelt_ids(feed_fields(spark, base_dir), {"store_id": stores, "product_id": products})
+
+
 # Streaming -------------------------------------------------------------------------------
 
 

@@ -108,6 +108,16 @@ RULE_BOOK_SCHEMA = T.StructType(
     ]
 )
 
+# Periods in which a store lists a product; an open one has no end.
+PRODUCT_LISTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("store_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("listed_from", T.DateType()),
+        T.StructField("listed_to", T.DateType()),
+    ]
+)
+
 # The modelled fact: snake_case names, a real date and int counts.
 DAILY_OPERATIONS_SCHEMA = T.StructType(
     [

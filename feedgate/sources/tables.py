@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgate.schema import (
     FEED_LANDING_SCHEMA,
     FEED_MANIFEST_SCHEMA,
+    PRODUCT_LISTINGS_SCHEMA,
     RULE_BOOK_SCHEMA,
     SOURCE_PANEL_SCHEMA,
 )
@@ -45,3 +46,8 @@ def feed_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_book(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation rules as data."""
     return read_table(spark, base_dir, "rule_book", RULE_BOOK_SCHEMA)
+
+
+def product_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which store lists which product, and when."""
+    return read_table(spark, base_dir, "product_listings", PRODUCT_LISTINGS_SCHEMA)
