@@ -140,7 +140,8 @@ def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
 def leader_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Each node's first member paired with those of other groups, as far as their tokens agree enough."""
     leaders = members.groupBy("node").agg(F.min(F.struct("group", "doc_id")).alias("leader"))
-    others = members.join(leaders, "node").where("group > leader.group")
+    leaders = leaders.withColumnRenamed("node", "led")
+    others = members.join(leaders, (F.col("node") == F.col("led")) & (F.col("group") > F.col("leader.group")))
     pairs = others.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("left_tokens"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("right_tokens"))
@@ -210,14 +211,19 @@ def _labels(pairs: DataFrame) -> DataFrame:
     return kept(labels)
 
 
+def _grouped(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of all nodes with their ``group`` so far."""
+    return members.join(labels, members.doc_id == labels.labelled, "left").select(
+        "node", "doc_id", F.coalesce("label", "doc_id").alias("group")
+    )
+
+
 def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members, with their ``group`` so far, of those nodes that hold more than one.
 
     ``others`` counts the members of a node that aren't in its largest group.
     """
-    members = members.join(labels, members.doc_id == labels.labelled, "left").select(
-        "node", "doc_id", F.coalesce("label", "doc_id").alias("group")
-    )
+    members = _grouped(members, labels)
     groups = members.groupBy("node", "group").count().groupBy("node")
     others = groups.agg((F.sum("count") - F.max("count")).alias("others")).where("others > 0")
     return members.join(others, "node")
@@ -250,7 +256,7 @@ def token_pairs(sets: DataFrame, trees: int, least: float) -> DataFrame:
         members = kept(members.join(members.groupBy("node").count().where("count > 1"), "node", "left_semi"))
         if labels is None:
             sets = kept(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        apart = _mixed(members, labels) if labels else members.withColumn("group", F.col("doc_id"))
+        apart = _grouped(members, labels) if labels else members.withColumn("group", F.col("doc_id"))
         pairs.append(kept(leader_pairs(apart, sets, least)))
         labels = _labels(reduce(DataFrame.union, pairs))
         members = kept(_mixed(members, labels))
