@@ -26,12 +26,15 @@ from feedgate.operators import (
     model,
     profile,
     reconcile,
+    references,
+    rule_changes,
     segments,
+    volume,
 )
 from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
 from feedgate.plans import corrections, discovery, load, route, run, running
 from feedgate.plans.warehouse import Warehouse
-from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, FEED_COLUMNS, PRODUCTS_SCHEMA, STORES_SCHEMA
+from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, FEED_COLUMNS, NUMERIC_COLUMNS, PRODUCTS_SCHEMA, STORES_SCHEMA
 from feedgate.session import new_version_id, shared_dir, work_dir
 from feedgate.sources import csv, incremental, tables
 from feedgate.sources.staging import stage_fields, staged_feed
@@ -393,6 +396,14 @@ def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile.rule_hit_counts(apply_rules(feed_fields(spark, base_dir), rules, refs), rules)
 
 
+def rule_change_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows would change status if a rule of the rule book were switched on or off."""
+    enabled, refs = _rule_book_inputs(spark, base_dir)
+    switched = tables.rule_book(spark, base_dir).withColumn("enabled", ~F.col("enabled"))
+    disabled = rules_from_rule_book(switched)
+    return rule_changes.rule_change_preview(feed_fields(spark, base_dir), enabled, disabled, refs)
+
+
 # Stored tables -------------------------------------------------------------------------
 
 
@@ -566,6 +577,27 @@ def misspelt_feed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return misspelt.misspelt_ids(feed_fields(spark, base_dir), {"store_id": stores, "product_id": products})
 
 
+def store_volume_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates on which a store's daily volume moves to another level and stays there."""
+    return volume.volume_breaks(volume.daily_volume(feed_fields(spark, base_dir)))
+
+
+def column_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text columns whose values come from another column, across all delivered tables.
+
+    The feed's numbers are text too, but coincide by chance; they are left out.
+    """
+    return references.column_references(
+        {
+            "source_panel": source(spark, base_dir),
+            "feed_landing": feed_fields(spark, base_dir).drop(*NUMERIC_COLUMNS),
+            "feed_manifest": tables.feed_manifest(spark, base_dir),
+            "feed_control": tables.feed_control(spark, base_dir),
+            "product_listings": tables.product_listings(spark, base_dir),
+        }
+    )
+
+
 # Streaming -------------------------------------------------------------------------------
 
 

@@ -118,6 +118,16 @@ PRODUCT_LISTINGS_SCHEMA = T.StructType(
     ]
 )
 
+# Blocks of lines that senders say they sent, each with the sum of its lines' checksums.
+FEED_CONTROL_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_file", T.StringType()),
+        T.StructField("first_line", T.LongType()),
+        T.StructField("last_line", T.LongType()),
+        T.StructField("checksum", T.LongType()),
+    ]
+)
+
 # The modelled fact: snake_case names, a real date and int counts.
 DAILY_OPERATIONS_SCHEMA = T.StructType(
     [

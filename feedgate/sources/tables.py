@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.schema import (
+    FEED_CONTROL_SCHEMA,
     FEED_LANDING_SCHEMA,
     FEED_MANIFEST_SCHEMA,
     PRODUCT_LISTINGS_SCHEMA,
@@ -51,3 +52,8 @@ def rule_book(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which store lists which product, and when."""
     return read_table(spark, base_dir, "product_listings", PRODUCT_LISTINGS_SCHEMA)
+
+
+def feed_control(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The blocks of lines that each file was sent in."""
+    return read_table(spark, base_dir, "feed_control", FEED_CONTROL_SCHEMA)
