@@ -20,6 +20,7 @@ from feedgate.operators import (
     compare,
     delivery,
     dependencies,
+    history,
     inject,
     listings,
     misspelt,
@@ -29,6 +30,7 @@ from feedgate.operators import (
     references,
     rule_changes,
     segments,
+    transfer,
     volume,
 )
 from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
@@ -598,6 +600,17 @@ def column_references(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def file_transfer_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files cut short or altered in transfer, apart from those with a wrong row count, and what to send again."""
+    landing = tables.feed_landing(spark, base_dir)
+    return transfer.file_transfer_check(tables.feed_control(spark, base_dir), landing, tables.feed_manifest(spark, base_dir))
+
+
+def feed_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered version of each business record, with the time it was in force."""
+    return history.record_history(feed_fields(spark, base_dir))
+
+
 # Streaming -------------------------------------------------------------------------------
 
 
