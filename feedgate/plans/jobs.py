@@ -34,7 +34,7 @@ from feedgate.operators import (
     volume,
 )
 from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
-from feedgate.plans import corrections, discovery, load, route, run, running
+from feedgate.plans import corrections, discovery, load, route, run, running, settle
 from feedgate.plans.warehouse import Warehouse
 from feedgate.schema import CLASSIFIED_SCHEMA, DAILY_OPERATIONS_SCHEMA, FEED_COLUMNS, NUMERIC_COLUMNS, PRODUCTS_SCHEMA, STORES_SCHEMA
 from feedgate.session import new_version_id, shared_dir, work_dir
@@ -489,6 +489,12 @@ def corrected_feed_audit(spark: SparkSession, base_dir: str, root: str | None =
     return corrections.corrected_feed_audit(spark, _warehouse(spark, root))
 
 
+def settle_feed(spark: SparkSession, base_dir: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
+    """Take the feed from landing to the target in one run; a stopped run goes on under the same ``run_id``."""
+    landing, run_id = tables.feed_landing(spark, base_dir), run_id or new_version_id()
+    return settle.settle_feed(landing, source(spark, base_dir), run_id, _warehouse(spark, root))
+
+
 def running_reconciliation(spark: SparkSession, base_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
     """Totals by status after each file that is added or withdrawn, brought up to date in several runs.
 
