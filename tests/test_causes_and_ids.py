@@ -7,7 +7,7 @@ from collections import Counter
 from datetime import date
 from itertools import combinations
 
-from feedgate.operators.dependencies import dependencies, grain_candidates
+from feedgate.operators.dependencies import _Counts, dependencies, grain_candidates
 from feedgate.operators.listings import feed_outside_listing
 from feedgate.operators.misspelt import misspelt_ids
 from feedgate.operators.segments import ATTRIBUTES, exception_causes, exception_cells
@@ -76,6 +76,32 @@ def test_keys_and_dependencies(spark):
     assert grain_candidates(source.limit(0), columns).isEmpty() and dependencies(source.limit(0), columns).isEmpty()
 
 
+def _counted_over_all_rows(monkeypatch):
+    """The sets of two columns and more that a search counts over all rows, with the column they may determine."""
+    counted, grouped = [], _Counts.grouped
+
+    def spy(self, trials, *first_values):
+        if not any(first_values):
+            counted.extend((set(own), other) for own, other in trials if len(own) > 1)
+        return grouped(self, trials, *first_values)
+
+    monkeypatch.setattr(_Counts, "grouped", spy)
+    return counted
+
+
+def _grid(spark):
+    """Rows with a key of two columns, ``a`` and ``b``, and three columns of noise."""
+    pick = random.Random(3)
+    rows = [(a, b, *(pick.randrange(8) for _ in range(3))) for a in range(64) for b in range(64)]
+    return spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+
+
+def test_only_likely_keys_are_counted_over_all_rows(spark, monkeypatch):
+    counted = _counted_over_all_rows(monkeypatch)
+    assert [tuple(r) for r in grain_candidates(_grid(spark), tuple("abcde")).collect()] == [(["a", "b"], 2, 0)]
+    assert counted == [({"a", "b"}, None)]
+
+
 def test_rows_outside_listings(spark):
     day = date.fromisoformat
     periods = [("S1", "P1", "2024-01-05", "2024-01-10"), ("S1", "P1", "2024-01-08", "2024-01-12"), ("S1", "P1", "2024-02-01", None),
