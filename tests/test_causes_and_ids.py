@@ -102,6 +102,14 @@ def test_only_likely_keys_are_counted_over_all_rows(spark, monkeypatch):
     assert counted == [({"a", "b"}, None)]
 
 
+def test_only_likely_rules_are_counted_over_all_rows(spark, monkeypatch):
+    counted = _counted_over_all_rows(monkeypatch)
+    rules = {(tuple(r[0]), *r[1:3]) for r in dependencies(_grid(spark), tuple("abcde")).collect()}
+    assert rules == {(("a", "b"), other, 0) for other in "cde"}
+    # One rule with all other columns for each column, and the three rules that hold.
+    assert len(counted) <= 8
+
+
 def test_rows_outside_listings(spark):
     day = date.fromisoformat
     periods = [("S1", "P1", "2024-01-05", "2024-01-10"), ("S1", "P1", "2024-01-08", "2024-01-12"), ("S1", "P1", "2024-02-01", None),
