@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from feedgate.session import work_dir
 
 
+# Rows that one task sorts or groups; wide feed rows of this number take about 100 MB.
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks ``rows`` are shuffled to, so that none needs more memory when there are more rows."""
+    return max(1, -(-rows // ROWS_PER_TASK))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

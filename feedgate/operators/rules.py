@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import business_key, decimal_value, flag
-from feedgate.operators.lookup import mark_hits, reference_sets, stored
+from feedgate.operators.lookup import mark_hits, reference_sets, stored, tasks_for
 
 OUTCOMES = ("REJECT", "QUARANTINE")
 ACCEPT = "ACCEPT"
@@ -117,21 +117,25 @@ def _ordered(rules: Sequence[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda r: r.priority)
 
 
-def with_key_counts(df: DataFrame, columns: Sequence[str], count_col: str) -> DataFrame:
+def with_key_counts(df: DataFrame, columns: Sequence[str], count_col: str, rows: int | None = None) -> DataFrame:
     """Add ``count_col``: how many rows share this row's values of ``columns`` (NULLs equal).
 
-    Keys are counted from the key columns alone, with map-side partial
-    aggregation, so a hot key collapses before the shuffle. Only repeated keys
-    are stored and joined back; every other row's count is 1. Few repeated keys
-    are broadcast by the planner; many are joined by a shuffle whose skewed
-    partitions adaptive execution can split (a window by key could not be split).
+    Keys are counted from the key columns alone. Only repeated keys are stored and
+    joined back; every other row's count is 1. Few repeated keys are broadcast by the
+    planner; many are joined by a shuffle whose skewed partitions adaptive execution
+    can split (a window by key could not be split). The number of tasks follows from
+    ``rows``, the length of ``df``, which is counted if the caller doesn't know it.
     """
     key = f"{count_col}_key"
     keyed = df.withColumn(key, business_key(*columns))
+    tasks = tasks_for(df.count() if rows is None else rows)
+    # Most keys are unique, so grouping them before the shuffle would only fill memory.
     repeated = (
-        keyed.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+        keyed.select(key).repartition(tasks, key)
+        .groupBy(key).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
     )
-    joined = keyed.join(stored(repeated, "repeated_keys"), key, "left")
+    # If the planner shuffles the rows, they go to as many tasks as the keys.
+    joined = keyed.join(stored(repeated, "repeated_keys").repartition(tasks, key), key, "left")
     return joined.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(1).cast("long"))).drop(key)
 
 
@@ -185,7 +189,7 @@ def apply_rules(
         elif rule.kind == "unique":
             if not unique_rules:
                 continue
-            out = with_key_counts(out, rule.columns, rule.count_column)
+            out = with_key_counts(out, rule.columns, rule.count_column, rows=df.count())
             if not keep_key_counts:
                 helper_cols.append(rule.count_column)
         out = out.withColumn(rule.flag_name, flag(rule_predicate(rule)))

@@ -33,6 +33,7 @@ from feedgate.operators import (
     transfer,
     volume,
 )
+from feedgate.operators.lookup import stored
 from feedgate.operators.rules import apply_rules, classify_with_rules, rules_from_rule_book
 from feedgate.plans import corrections, discovery, load, route, run, running, settle
 from feedgate.plans.warehouse import Warehouse
@@ -59,7 +60,7 @@ def feed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_with_ids(spark: SparkSession, base_dir: str, columns: Sequence[str] = CLASSIFIED_FIELDS) -> DataFrame:
     """The staged feed with source_row_id and the fields named (needs the shared checkpoint folder)."""
-    return staged_feed(tables.feed_landing(spark, base_dir), columns=columns)
+    return stored(staged_feed(tables.feed_landing(spark, base_dir), columns=columns), "numbered_feed")
 
 
 def dimensions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

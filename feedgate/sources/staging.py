@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgate.operators.lookup import stored, tasks_for
 from feedgate.schema import ARRIVAL_ORDER, FEED_COLUMNS
 from feedgate.session import work_dir
 
@@ -39,6 +40,9 @@ MISSING_VALUE_TOKENS = (
     "-1.#QNAN",
 )
 
+# Lines of one file that are numbered together.
+LINES_PER_BLOCK = 50_000
+
 _POINTER = "_row_pointer"
 _PART = "_row_part"
 
@@ -100,11 +104,35 @@ def number_rows(df: DataFrame, order_cols, id_col: str = "source_row_id", start:
     return numbered.select(row_id.cast("long").alias(id_col), *df.columns)
 
 
+def _number_lines(lines: DataFrame, start: int) -> DataFrame:
+    """Add ``source_row_id``: the 1-based position of each landed line in arrival order, plus ``start``.
+
+    Lines are counted in blocks, each a part of one file, so that the blocks before it
+    tell where a block's positions start. Only the lines of a block are then sorted, and a task
+    gets about as many lines however long the feed is. Copies of a line keep input order.
+    """
+    received_at, feed_file, line_no = ARRIVAL_ORDER
+    part = F.floor(F.col(line_no) / LINES_PER_BLOCK).alias("part")
+    placed = lines.withColumn("_block", F.struct(received_at, feed_file, part))
+    # One row for each file, or for each part of a long one.
+    counts = stored(placed.groupBy("_block").agg(F.count(F.lit(1)).alias("_lines")), "feed_blocks")
+    total = counts.agg(F.sum("_lines")).first()[0] or 0
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) + F.lit(start)).alias("_start"))
+    in_block = Window.partitionBy("_block").orderBy(line_no, "_input_order")
+    return (
+        placed.withColumn("_input_order", F.monotonically_increasing_id())
+        .repartition(tasks_for(total), "_block")
+        .join(starts, "_block")
+        .select((F.col("_start") + F.row_number().over(in_block)).cast("long").alias("source_row_id"), *lines.columns)
+    )
+
+
 def staged_feed(landing: DataFrame, start: int = 0, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """The staged feed with ``source_row_id`` in arrival order, not yet stored.
 
-    Reports that need some of the fields name them, and only those are sorted.
+    Reports that need some of the fields name them, and only those are sorted. Callers
+    that read the result more than once store it, or it is numbered each time.
     """
     fields = stage_fields(landing).select(*ARRIVAL_ORDER, *columns)
-    numbered = number_rows(fields, ARRIVAL_ORDER, "source_row_id", start)
-    return numbered.select("source_row_id", "feed_file", "line_no", *columns)
+    return _number_lines(fields, start).select("source_row_id", "feed_file", "line_no", *columns)
