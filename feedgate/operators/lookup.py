@@ -10,11 +10,13 @@ from feedgate.session import work_dir
 
 # Rows that one task sorts or groups; wide feed rows of this number take about 100 MB.
 ROWS_PER_TASK = 200_000
+# Short tables are worked on in parallel too.
+FEWEST_TASKS = 8
 
 
 def tasks_for(rows: int) -> int:
     """How many tasks ``rows`` are shuffled to, so that none needs more memory when there are more rows."""
-    return max(1, -(-rows // ROWS_PER_TASK))
+    return max(FEWEST_TASKS, -(-rows // ROWS_PER_TASK))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
