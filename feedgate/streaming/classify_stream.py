@@ -10,7 +10,7 @@ id. The state lives in the state store under the query's checkpoint and is
 partially aggregated before its shuffle, so a hot key costs no more than any.
 
 Each micro-batch receives the keys it touched. It reads its own rows back by
-id range (ids grow with arrival), joins them with the updated key counts and
+id range (ids grow with arrival), joins them with the keys that have several rows and
 re-emits a key's first row when the key just stopped being unique. The output
 is a change log; the newest record per row is that row's classification on the
 prefix received so far. Running status totals are committed with every batch,
@@ -19,12 +19,16 @@ so they always equal the reconciliation report on the prefix.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedgate.functions.columns import business_key
 from feedgate.operators.classify import references
+from feedgate.operators.lookup import stored
 from feedgate.operators.rules import (
     STANDARD_RULES,
     apply_rules,
@@ -38,6 +42,8 @@ from feedgate.streaming import sink
 ROW_RULES = [r for r in STANDARD_RULES if r.kind != "unique"]
 ROW_FLAGS = [r.flag_name for r in ROW_RULES]
 STATUSES = ("ACCEPT", "QUARANTINE", "REJECT")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ZERO_TOTALS = {"received": 0, "ACCEPT": 0, "QUARANTINE": 0, "REJECT": 0, "max_id": 0}
 
 CHANGE_SCHEMA = T.StructType(
@@ -90,16 +96,20 @@ def _with_outcome(df: DataFrame) -> DataFrame:
     )
 
 
-def batch_changes(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """Change records of one batch: its own rows, plus first rows that became duplicates."""
-    per_key = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("batch_rows"))
-    new = rows.join(updates.select("_key", "key_rows"), "_key").withColumn(
+def batch_changes(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Change records of one batch: its own rows, plus first rows that became duplicates.
+
+    ``repeated`` holds the updated keys that have several rows by now; a row of any other key is its only one.
+    """
+    new = rows.join(repeated.select("_key", "key_rows"), "_key", "left").withColumn(
         "duplicate_key_flag", F.when(F.col("key_rows") > 1, 1).otherwise(0)
     )
     new = _with_outcome(new).withColumn("previous_status", F.lit(None).cast("string"))
-    turned = updates.join(per_key, "_key").where(
-        (F.col("key_rows") - F.col("batch_rows") == 1) & (F.col("key_rows") >= 2)
+    per_key = (
+        rows.select("_key").join(repeated.select("_key"), "_key", "left_semi")
+        .groupBy("_key").agg(F.count(F.lit(1)).alias("batch_rows"))
     )
+    turned = repeated.join(per_key, "_key").where(F.col("key_rows") - F.col("batch_rows") == 1)
     first = turned.select(
         F.col("first_row.source_row_id").alias("source_row_id"),
         *[F.col(f"_key.{c}").alias(c) for c in KEY_COLUMNS],
@@ -126,6 +136,23 @@ def status_deltas(changes: DataFrame) -> dict:
     return {k: int(row[k] or 0) for k in ("received", *STATUSES)}
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, unless the session names a state store.
+
+    There is one entry for each business key ever received, which the default store would hold in memory.
+    A stream that goes on from a checkpoint keeps the store it began with.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def start_classification(
     spark: SparkSession, staged_data_glob: str, stores: DataFrame, products: DataFrame, out_root: str,
     checkpoint: str, available_now: bool = True,
@@ -143,7 +170,9 @@ def start_classification(
     last = {}
 
     def commit(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
+        # Most keys have one row, of which only the id is kept here.
+        several = F.when(F.col("key_rows") > 1, F.struct("_key", "key_rows", "first_row"))
+        updates = updates.select("max_id", several.alias("repeated")).persist()
         try:
             if last.get("batch_id") == batch_id - 1:
                 previous = last["totals"]
@@ -154,15 +183,13 @@ def start_classification(
                 return
             staged = spark.read.schema(STAGED_FEED_SCHEMA).parquet(staged_data_glob)
             mine = staged.where((F.col("source_row_id") > previous["max_id"]) & (F.col("source_row_id") <= new_max))
-            changes = batch_changes(row_flags(mine, value_sets), updates).persist()
-            try:
-                delta = status_deltas(changes)
-                totals = {k: previous[k] + delta[k] for k in ("received", *STATUSES)}
-                totals["max_id"] = int(new_max)
-                sink.write_batch(changes, batch_id, out_root, totals)
-                last.update(batch_id=batch_id, totals=totals)
-            finally:
-                changes.unpersist()
+            repeated = stored(updates.where("repeated IS NOT NULL").select("repeated.*"), "repeated_stream_keys")
+            path = sink.write_rows(batch_changes(row_flags(mine, value_sets), repeated), batch_id, out_root)
+            delta = status_deltas(spark.read.schema(CHANGE_SCHEMA).parquet(path))
+            totals = {k: previous[k] + delta[k] for k in ("received", *STATUSES)}
+            totals["max_id"] = int(new_max)
+            sink.commit_batch(spark, path, batch_id, out_root, totals)
+            last.update(batch_id=batch_id, totals=totals)
         finally:
             updates.unpersist()
 
@@ -170,7 +197,8 @@ def start_classification(
     writer = key_state(flagged).writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def current_classification(spark: SparkSession, out_root: str) -> DataFrame:

@@ -44,12 +44,23 @@ def batches(spark: SparkSession, root: str) -> DataFrame:
     return newest.select("batch_id", "b.path", "b.totals", "b.committed_ns")
 
 
-def write_batch(batch: DataFrame, batch_id: int, root: str, totals: dict | None = None) -> str:
-    """Store one micro-batch's rows and commit them under ``batch_id``."""
+def write_rows(batch: DataFrame, batch_id: int, root: str) -> str:
+    """Write one micro-batch's rows to a new folder, seen by no reader until it is committed."""
     path = f"{root}/rows/{batch_id:012d}-{new_version_id()}"
     batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def commit_batch(spark: SparkSession, path: str, batch_id: int, root: str, totals: dict | None = None) -> None:
+    """Make the rows in ``path`` those of ``batch_id``, together with the running totals."""
     record = [(int(batch_id), path, json.dumps(totals) if totals is not None else None, time.time_ns())]
-    batch.sparkSession.createDataFrame(record, BATCH_SCHEMA).coalesce(1).write.mode("append").json(_log(root))
+    spark.createDataFrame(record, BATCH_SCHEMA).coalesce(1).write.mode("append").json(_log(root))
+
+
+def write_batch(batch: DataFrame, batch_id: int, root: str, totals: dict | None = None) -> str:
+    """Store one micro-batch's rows and commit them under ``batch_id``."""
+    path = write_rows(batch, batch_id, root)
+    commit_batch(batch.sparkSession, path, batch_id, root, totals)
     return path
 
 
