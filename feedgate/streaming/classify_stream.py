@@ -202,12 +202,15 @@ def start_classification(
 
 
 def current_classification(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every row received so far with its newest classification."""
+    """Every row received so far with its newest classification.
+
+    A row has one record, and a second one if a later batch repeated its key. Only the second ones
+    are matched, so the others are read without being shuffled or sorted by all their fields.
+    """
     records = sink.read_rows(spark, out_root, CHANGE_SCHEMA)
-    newest = records.groupBy("source_row_id").agg(
-        F.max_by(F.struct(*OUTPUT_COLUMNS[1:]), "batch_id").alias("r")
-    )
-    return newest.select("source_row_id", *[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS[1:]])
+    changed = records.where(F.col("previous_status").isNotNull())
+    unchanged = records.where(F.col("previous_status").isNull()).join(changed.select("source_row_id"), "source_row_id", "left_anti")
+    return unchanged.select("source_row_id", *OUTPUT_COLUMNS[1:]).unionByName(changed.select("source_row_id", *OUTPUT_COLUMNS[1:]))
 
 
 def current_totals(spark: SparkSession, out_root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.operators import classify, reconcile
 from feedgate.sources import incremental
 from feedgate.sources.staging import stage_fields
-from feedgate.streaming import classify_stream, windows
+from feedgate.streaming import classify_stream, sink, windows
 from tests.conftest import landing_frame
 
 # Made-up deliveries: file 2 repeats a key of file 1 and adds odd rows; file 3 repeats again.
@@ -68,6 +68,42 @@ def test_stream_after_a_staging_run_that_died(spark, scratch_dir, monkeypatch, s
     assert want[0] == incremental.read_staged(spark, staged_root).count()
 
 
+def test_stream_state_is_kept_on_disk(spark, scratch_dir):
+    incremental.stage_new_files(landing_frame(spark, ROWS), f"{scratch_dir}/staged")
+    query = classify_stream.start_classification(
+        spark, f"{scratch_dir}/staged/data/*", *_dims(spark), f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    )
+    query.awaitTermination()
+    assert any(m.startswith("rocksdb") for m in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(classify_stream.STATE_STORE, None) is None
+
+
+def test_newest_records_are_found_without_sorting_all(spark, scratch_dir):
+    def record(row_id, status, before):
+        return (row_id, "2024-01-01", "S1", "P1", "5", 0, 0, 0, 0, int(status != "ACCEPT"), status, None, before)
+
+    batches = [[record(1, "ACCEPT", None), record(2, "ACCEPT", None)], [record(3, "QUARANTINE", None), record(1, "QUARANTINE", "ACCEPT")]]
+    for batch_id, records in enumerate(batches):
+        sink.write_batch(spark.createDataFrame(records, classify_stream.CHANGE_SCHEMA), batch_id, scratch_dir)
+    current = classify_stream.current_classification(spark, scratch_dir)
+    assert {(r.source_row_id, r.validation_status) for r in current.collect()} == {(1, "QUARANTINE"), (2, "ACCEPT"), (3, "QUARANTINE")}
+    assert "SortAggregate" not in current._jdf.queryExecution().toString()
+
+
+def test_staging_looks_for_new_files_once(spark, scratch_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(name):
+        reads.add(1)
+        return name
+
+    counted = F.udf(read, "string").asNondeterministic()
+    landing = landing_frame(spark, ROWS).withColumn("feed_file", counted("feed_file"))
+    assert incremental.stage_new_files(landing, f"{scratch_dir}/staged", 2) == 2
+    # To find the files, to count their lines and to number them.
+    assert reads.value <= 3 * len(ROWS)
+
+
 def test_window_counts_drop_rows_beyond_the_lateness_bound(spark, scratch_dir):
     stores, products = _dims(spark)
     rows = [("f_1.csv", 2, "2024-01-01", "S1", "P1", "5"), ("f_1.csv", 3, "2024-01-20", "S1", "P1", "-5"),
