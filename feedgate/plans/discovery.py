@@ -35,10 +35,12 @@ def source_discovery(source: DataFrame) -> DataFrame:
     entries = [("shape", "table", "row_count", "rows")]
     aggs.append(F.lit(len(SOURCE_COLUMNS)).alias("cols"))
     entries.append(("shape", "table", "column_count", "cols"))
+    # Each distinct count reads its own columns; next to the others, every row would be copied for each of them.
+    distinct = []
     for c in ("store_id", "product_id", "date"):
-        aggs.append(F.count_distinct(c).alias(f"d_{c}"))
+        distinct.append(source.agg(F.count_distinct(c).alias(f"d_{c}")))
         entries.append(("cardinality", c, "distinct_count", f"d_{c}"))
-    aggs.append((F.count(F.lit(1)) - F.count_distinct(business_key(*KEY_COLUMNS))).alias("dups"))
+    distinct.append(source.agg((F.count(F.lit(1)) - F.count_distinct(business_key(*KEY_COLUMNS))).alias("dups")))
     entries.append(("grain", "date, store_id, product_id", "duplicate_rows", "dups"))
     aggs += [F.unix_date(F.to_date(F.min("date"))).alias("dmin"), F.unix_date(F.to_date(F.max("date"))).alias("dmax")]
     entries += [("date_range", "date", "min_unix_date", "dmin"), ("date_range", "date", "max_unix_date", "dmax")]
@@ -58,7 +60,7 @@ def source_discovery(source: DataFrame) -> DataFrame:
             entries.append(("distribution", c, name, f"{name}_{c}"))
     aggs.append(F.count_if(F.col("demand_forecast") < 0).alias("neg"))
     entries.append(("anomalies", "demand_forecast", "negative_count", "neg"))
-    one_row = source.agg(*aggs)
+    one_row = side_by_side(source.agg(*aggs), *distinct)
     metrics = F.array(*[F.lit(f"p{int(q * 100)}") for q in QUARTILES])
     column_order = F.array_position(F.array(*[F.lit(c) for c in NUMERIC_COLUMNS]), F.col("column_name"))
     quartiles = exact_quartiles(source).select(

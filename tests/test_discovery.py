@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feedgate.plans import jobs
+from feedgate.plans import discovery, jobs
+from tests.conftest import source_frame
 
 
 def test_discovery_agrees_with_profiles(spark, data_dir):
@@ -32,3 +33,15 @@ def test_clean_load_passes_every_target_check(spark, data_dir):
     assert checks.where(~F.col("passed")).count() == 0
     per_date = checks.where(F.col("check_name") == "records_per_date").count()
     assert per_date == jobs.records_per_date(spark, base).count()
+
+
+def test_discovery_does_not_copy_rows_for_its_distinct_counts(spark):
+    source = source_frame(spark, [("2024-01-01", "S1", "P1"), ("2024-01-01", "S1", "P1"), ("2024-01-02", "S2", "P1")])
+    report = discovery.source_discovery(source)
+    values = {(r["section"], r["item"]): r["value"] for r in report.where("section IN ('cardinality', 'grain')").collect()}
+    assert values == {
+        ("cardinality", "store_id"): 2, ("cardinality", "product_id"): 1, ("cardinality", "date"): 2,
+        ("grain", "date, store_id, product_id"): 1,
+    }
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand [" in line and "price" in line]
