@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedgate.operators.lookup import stored
 from feedgate.schema import STAGED_FEED_SCHEMA
 from feedgate.session import new_version_id
 from feedgate.sources.staging import staged_feed
@@ -102,13 +103,14 @@ def stage_new_files(landing: DataFrame, root: str, max_files: int | None = None)
     spark = landing.sparkSession
     done = increments(spark, root)
     last_id = max((r["last_id"] for r in done), default=0)
-    pending = pending_files(landing, root)
+    pending = pending_files(landing, root).where(F.col("feed_file").isNotNull())
     if max_files is not None:
-        # A top-k of at most max_files names: small by construction, so broadcast.
-        pending = F.broadcast(pending.orderBy("received_at", "feed_file").limit(max_files))
-    rows = landing.join(pending.select("feed_file"), "feed_file", "left_semi")
-    if rows.limit(1).count() == 0:
+        pending = pending.orderBy("received_at", "feed_file").limit(max_files)
+    # Stored, or every read of the new rows would look through all landed lines for them again.
+    pending = stored(pending.select("feed_file"), "pending_files")
+    if pending.isEmpty():
         return 0
+    rows = landing.join(pending, "feed_file", "left_semi")
     increment = new_version_id()
     data_path = f"{root}/data/{increment}"
     files_path = f"{root}/files/{increment}"
