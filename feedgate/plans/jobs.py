@@ -58,9 +58,14 @@ def feed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_fields(tables.feed_landing(spark, base_dir))
 
 
+def numbered_feed(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The staged feed with source_row_id and the fields named, for jobs that read it once."""
+    return staged_feed(tables.feed_landing(spark, base_dir), columns=columns)
+
+
 def feed_with_ids(spark: SparkSession, base_dir: str, columns: Sequence[str] = CLASSIFIED_FIELDS) -> DataFrame:
-    """The staged feed with source_row_id and the fields named (needs the shared checkpoint folder)."""
-    return stored(staged_feed(tables.feed_landing(spark, base_dir), columns=columns), "numbered_feed")
+    """The same, stored for jobs that read it several times (needs the shared checkpoint folder)."""
+    return stored(numbered_feed(spark, base_dir, columns), "numbered_feed")
 
 
 def dimensions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -364,7 +369,7 @@ def feed_value_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_target_value_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every field that differs between a feed row and the target row of the same key."""
-    return compare.feed_target_value_diff(feed_with_ids(spark, base_dir, FEED_COLUMNS), source(spark, base_dir))
+    return compare.feed_target_value_diff(numbered_feed(spark, base_dir, FEED_COLUMNS), source(spark, base_dir))
 
 
 def accepted_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -576,7 +581,7 @@ def exception_causes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_outside_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows dated outside the periods in which their store lists the product."""
-    staged = feed_with_ids(spark, base_dir, ("date", "store_id", "product_id"))
+    staged = numbered_feed(spark, base_dir, ("date", "store_id", "product_id"))
     return listings.feed_outside_listing(staged, tables.product_listings(spark, base_dir))
 
 
